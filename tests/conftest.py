@@ -50,7 +50,7 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _normal(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):

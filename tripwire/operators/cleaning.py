@@ -22,10 +22,14 @@ HEADER_TOKEN = "value"
 # Cells of a complete payload: 21 features and the class.
 EXPECTED_CELLS = len(CASE_COLUMNS)
 
-# One CSV cell: enclosed in double quotes (doubled quotes inside), or plain
-# text without quotes or commas.
-_CSV_CELL = r'(?:"(?:[^"]|"")*"|[^",]*)'
-_CSV_LINE = rf"^{_CSV_CELL}(?:,{_CSV_CELL})*$"
+# A CSV cell enclosed in double quotes, with doubled quotes inside. The
+# quantifiers are possessive so that long cells do not nest the matcher deeply.
+_QUOTED_CELL = r'"(?:[^"]++|"")*+"'
+# Any CSV cell after its separating comma: quoted, or plain text without
+# quotes or commas.
+_CELL_AFTER_COMMA = rf',({_QUOTED_CELL}|[^",]*+)'
+# A quoted cell that spans from a separating comma to the next comma or the end.
+_WHOLE_QUOTED_CELL = rf',{_QUOTED_CELL}(?=,|$)'
 
 
 def topic_records(feed: DataFrame, topic: str = FEED_TOPIC) -> DataFrame:
@@ -186,8 +190,12 @@ def parse_csv_line(line: Column | str) -> Column:
     commas and doubled quotes, enclosing quotes are removed, nothing is
     trimmed. A line breaking the quoting rules is one cell, the whole line."""
     t = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(F.concat(F.lit(","), t), F.lit(r',("(?:[^"]|"")*"|[^",]*)'), 1)
+    framed = F.concat(F.lit(","), t)
+    # The line follows the quoting rules exactly when no quote is left once
+    # every well-formed quoted cell is taken out.
+    valid = ~F.regexp_replace(framed, _WHOLE_QUOTED_CELL, ",").contains('"')
+    raw = F.regexp_extract_all(framed, F.lit(_CELL_AFTER_COMMA), 1)
     unquoted = F.transform(raw, lambda c: F.when(
         c.startswith('"'), F.replace(F.regexp_replace(c, r'(?s)^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))
     ).otherwise(c))
-    return F.when(t.isNull(), F.lit(None)).when(t.rlike(_CSV_LINE), unquoted).otherwise(F.array(t))
+    return F.when(t.isNull(), F.lit(None)).when(valid, unquoted).otherwise(F.array(t))

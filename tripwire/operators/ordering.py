@@ -105,6 +105,11 @@ def values_at_positions(counted: DataFrame, keys: Sequence[str], value: str, cou
     (keys, pos, value): the value found at each position.
     """
     keys = list(keys)
+    if not keys:
+        # One ordered set: a constant key keeps the lookup an equi-join.
+        found = values_at_positions(counted.withColumn("_all", F.lit(0)), ["_all"], value, count,
+                                    positions.withColumn("_all", F.lit(0)))
+        return found.drop("_all")
     scanned = scan_in_order(counted, keys, value, sums=[count])
     hit = scanned.join(F.broadcast(positions), on=keys).where(
         (F.col("pos") >= F.col(f"before_{count}")) & (F.col("pos") < F.col(f"before_{count}") + F.col(count)))

@@ -73,3 +73,29 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder below the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), job, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executors' Python workers, as
+    `--py-files` would: zip its modules on the driver and add the archive to
+    the SparkContext once. Jobs that run Python on executors call this."""
+    import zipfile
+
+    import tripwire
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(tripwire.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tripwire-pkg-"), "tripwire.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -130,31 +130,76 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000)
                       F.col("q")[2].alias("q3"))
 
 
+def _co_moments(shift: list[float]):
+    """Per-partition pairwise-complete sums for every column pair: rows where
+    both are non-null, sums and squares of each column over those rows (after
+    subtracting `shift`), cross products, and each column's min and max there."""
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        k = len(shift)
+        n = np.zeros((k, k))
+        sx = np.zeros((k, k))
+        sxx = np.zeros((k, k))
+        sxy = np.zeros((k, k))
+        lo = np.full((k, k), np.inf)
+        hi = np.full((k, k), -np.inf)
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64) - np.asarray(shift)
+            m = ~np.isnan(x)
+            x0 = np.where(m, x, 0.0)
+            mf = m.astype(np.float64)
+            n += mf.T @ mf
+            sx += x0.T @ mf
+            sxx += (x0 * x0).T @ mf
+            sxy += x0.T @ x0
+            for b in range(k):
+                rows = m[:, b]
+                if rows.any():
+                    lo[:, b] = np.minimum(lo[:, b], np.where(m[rows], x[rows], np.inf).min(axis=0))
+                    hi[:, b] = np.maximum(hi[:, b], np.where(m[rows], x[rows], -np.inf).max(axis=0))
+        yield pd.DataFrame({name: [arr.ravel().tolist()] for name, arr in
+                            (("n", n), ("sx", sx), ("sxx", sxx), ("sxy", sxy), ("lo", lo), ("hi", hi))})
+    return run
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns over rows where
-    both are non-null; null for fewer than two rows or a constant column.
-    One aggregation computes every pair."""
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-
-    def pearson(a: str, b: str):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xs, ys = F.when(both, x), F.when(both, y)
-        # try_divide gives null for a constant column instead of an error.
-        return F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
-
-    exprs = [pearson(a, b).alias(f"c{k}") for k, (a, b) in enumerate(pairs)]
-    row = df.agg(*exprs)
-    cells = []
-    for k, (a, b) in enumerate(pairs):
-        v = F.col(f"c{k}")
-        clean = F.when(~F.isnan(v), v)
-        if a == b:
-            clean = F.when(clean.isNotNull(), F.lit(1.0))
-        cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), clean.alias("correlation")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), clean.alias("correlation")))
-    return row.select(F.explode(F.array(*cells)).alias("p")).select("p.*")
+    both are non-null; null for fewer than two rows or a column constant
+    over them; the diagonal is 1 unless null.
+
+    Each partition reduces its rows to a few k x k matrices of pairwise
+    sums with NumPy; the driver adds up those small matrices. Values are
+    shifted by the column means first, which keeps the sums well conditioned.
+    """
+    import numpy as np
+
+    from tripwire.session import ship_package
+
+    ship_package(df.sparkSession)
+    k = len(cols)
+    wide = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    means = wide.agg(*[F.avg(c) for c in cols]).first()
+    shift = [float(v) if v is not None else 0.0 for v in means]
+    schema = ", ".join(f"{name} array<double>" for name in ("n", "sx", "sxx", "sxy", "lo", "hi"))
+    parts = wide.mapInPandas(_co_moments(shift), schema).collect()
+    total = {name: sum(np.array(p[name]).reshape(k, k) for p in parts) for name in ("n", "sx", "sxx", "sxy")}
+    lo = np.min([np.array(p["lo"]).reshape(k, k) for p in parts], axis=0)
+    hi = np.max([np.array(p["hi"]).reshape(k, k) for p in parts], axis=0)
+    n, sx, sxx, sxy = total["n"], total["sx"], total["sxx"], total["sxy"]
+    rows = []
+    for a in range(k):
+        for b in range(k):
+            value = None
+            varying = lo[a, b] < hi[a, b] and lo[b, a] < hi[b, a]
+            if n[a, b] >= 2 and varying:
+                cov = sxy[a, b] - sx[a, b] * sx[b, a] / n[a, b]
+                var_a = sxx[a, b] - sx[a, b] ** 2 / n[a, b]
+                var_b = sxx[b, a] - sx[b, a] ** 2 / n[a, b]
+                value = 1.0 if a == b else float(cov / np.sqrt(var_a * var_b))
+            rows.append((cols[a], cols[b], value))
+    return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, correlation double")
 
 
 def kernel_density(df: DataFrame, cols: Sequence[str], points: int = 200, cut: float = 3.0) -> DataFrame:

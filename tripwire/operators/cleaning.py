@@ -115,7 +115,7 @@ def outcome(cells: Column) -> Column:
 def typed_columns(cells: Column) -> list[Column]:
     """The 21 features as doubles and the class as int, by position."""
     feats = [F.get(cells, i).try_cast("double").alias(name) for i, name in enumerate(FEATURES)]
-    return feats + [F.get(cells, len(FEATURES)).try_cast("double").cast("int").alias(LABEL)]
+    return feats + [F.get(cells, len(FEATURES)).try_cast("double").try_cast("int").alias(LABEL)]
 
 
 def classify_payloads(df: DataFrame, text: str = "value", drop_bom: bool = True) -> DataFrame:
@@ -123,6 +123,21 @@ def classify_payloads(df: DataFrame, text: str = "value", drop_bom: bool = True)
     return df.withColumn("_cells", payload_cells(text, drop_bom)).withColumn("outcome", outcome(F.col("_cells")))
 
 
+def classified_cases(df: DataFrame, keys: Sequence[str], text: str = "value") -> DataFrame:
+    """Every row with its keys, text, `outcome` and the typed case columns
+    (meaningful for accepted rows), from one evaluation of the rules."""
+    staged = classify_payloads(df, text)
+    return staged.select(*keys, text, "outcome", *typed_columns(F.col("_cells")))
+
+
+def split_outcomes(classified: DataFrame, keys: Sequence[str], text: str = "value") -> tuple[DataFrame, DataFrame]:
+    """(accepted typed cases, rejects with their reason) of a classified frame."""
+    accepted = classified.where(F.col("outcome") == "accepted").select(*keys, *CASE_COLUMNS)
+    rejected = classified.where(F.col("outcome").isin("width", "number", "class")).select(
+        *keys, text, F.col("outcome").alias("reason"))
+    return accepted, rejected
+
+
 def clean_payloads(df: DataFrame, keys: Sequence[str], text: str = "value") -> tuple[DataFrame, DataFrame]:
     """Split payloads into accepted typed cases and quarantined rejects.
 
@@ -130,11 +145,7 @@ def clean_payloads(df: DataFrame, keys: Sequence[str], text: str = "value") -> t
     class; rejected has the keys, the text and the reason (`width`, `number`
     or `class`). Blank and header payloads are in neither.
     """
-    staged = classify_payloads(df, text)
-    accepted = staged.where(F.col("outcome") == "accepted").select(*keys, *typed_columns(F.col("_cells")))
-    rejected = staged.where(F.col("outcome").isin("width", "number", "class")).select(
-        *keys, text, F.col("outcome").alias("reason"))
-    return accepted, rejected
+    return split_outcomes(classified_cases(df, keys, text), keys, text)
 
 
 def apply_case_schema(df: DataFrame, keys: Sequence[str], text: str = "value") -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwire.session import shared_dir
+
 # Rows a single bucket may hold before a key is cut into several buckets.
 ROWS_PER_BUCKET = 1_000_000
 # Upper bound on buckets per key; keeps the boundary list small.
@@ -68,6 +70,10 @@ def scan_in_order(df: DataFrame, keys: Sequence[str], value: str, sums: Sequence
     not be null or NaN.
     """
     keys = list(keys)
+    # The input is read several times (counts, quantiles, totals, the walk);
+    # a reliable checkpoint in the shared folder computes it once.
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()
     staged, bound = bucketize(df, keys, value, rows_per_bucket)
     first_of = F.max_by if descending else F.min_by
     totals = staged.groupBy(*keys, _BUCKET).agg(

@@ -43,7 +43,9 @@ def anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_anomalies(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per model, the `n` highest-scoring rows routed to anomalies."""
-    routed = routing.route_by_score(model_scores(spark, data_dir)).where(F.col("topic") == "anomalies")
+    # The explicit score filter reaches the Parquet scan; routing then tags the rows.
+    high = model_scores(spark, data_dir).where(F.col("score") > 0.8)
+    routed = routing.route_by_score(high).where(F.col("topic") == "anomalies")
     order = [F.col("score").desc(), F.col("record_id").asc(), F.col("scored_at").asc()]
     return routing.top_per_group(routed, ["model"], order, n).select(
         "model", F.col("rank").cast("int"), "record_id", "score", "scored_at")

@@ -61,12 +61,16 @@ def fold_column(id_col: str, folds: int = FOLDS, seed: int = 1234):
 
 def tune_tree(df: DataFrame, cols: Sequence[str], id_col: str = "record_id", label: str = "class",
               depths: Sequence[int] = DEPTHS, min_instances: Sequence[int] = MIN_INSTANCES, folds: int = FOLDS,
-              seed: int = 1234, parallelism: int = 4) -> CrossValidatorModel:
+              seed: int = 1234, parallelism: int | None = None) -> CrossValidatorModel:
     """Choose depth and node minimum by `folds`-fold cross-validated accuracy,
-    then refit the best setting on all rows: len(grid) * folds + 1 fits."""
+    then refit the best setting on all rows: len(grid) * folds + 1 fits.
+    Settings are fitted `parallelism` at a time (by default as many as the
+    grid has, up to the cluster's default parallelism)."""
     pipeline, tree = tree_pipeline(cols, label, seed=seed)
     grid = (ParamGridBuilder().addGrid(tree.maxDepth, list(depths))
             .addGrid(tree.minInstancesPerNode, list(min_instances)).build())
+    if parallelism is None:
+        parallelism = max(1, min(len(grid), df.sparkSession.sparkContext.defaultParallelism))
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
                         foldCol="fold", parallelism=parallelism, seed=seed)

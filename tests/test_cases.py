@@ -36,6 +36,7 @@ def test_matches_duckdb(spark, folder, job, sql):
 
 
 def test_box_stats_example(spark):
+    # Values made up for the test.
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 100]], "x double")
     row = profiling.box_stats(df, ["x"]).first()
     assert (row["q1"], row["median"], row["q3"], row["lower_whisker"], row["upper_whisker"]) == (2, 3, 4, 1, 4)
@@ -61,6 +62,7 @@ def test_exact_quantiles_across_many_buckets(spark):
 
 
 def test_constant_column_edges(spark):
+    # A made-up table with one constant column.
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "a double, b double")
     corr = {(r["column_a"], r["column_b"]): r["correlation"] for r in profiling.correlation_matrix(df, ["a", "b"]).collect()}
     assert corr[("a", "b")] is None and corr[("b", "b")] is None and corr[("a", "a")] == 1.0

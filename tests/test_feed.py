@@ -36,6 +36,7 @@ def _payloads(spark, texts):
 
 
 def test_drop_rules(spark):
+    # Payloads made up for the test: empty, comma-only, white-space and header-like texts.
     texts = [",,,", "", " ", " ,,", " \t ", ",,", "value", "value,,,", "Value", "values", " value", None]
     df = _payloads(spark, texts)
     kept = lambda out: sorted(r["offset"] for r in out.collect())
@@ -45,6 +46,7 @@ def test_drop_rules(spark):
 
 
 def test_outcomes(spark):
+    # Payloads made up for the test, some deliberately malformed, one per cleaning outcome.
     good = ",".join(["0.5"] * 21)
     texts = {
         "blank-empty": "", "blank-commas": ",,,", "blank-null": None, "blank-space": "  \t",
@@ -71,6 +73,7 @@ def test_outcomes(spark):
 
 
 def test_csv_line_parsing(spark):
+    # CSV lines made up for the test, including lines that break the quoting rules.
     lines = ["", ",", "a,,b", '"x,y",z', '"a""b",c', '""0.5,1""', '"open', "﻿value", 'a"b,c']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
     got = [r["c"] for r in df.orderBy("i").select(cleaning.parse_csv_line("line").alias("c")).collect()]

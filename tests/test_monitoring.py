@@ -19,6 +19,7 @@ def test_matches_duckdb(spark, folder, job, sql):
 
 def test_latest_score_wins(spark):
     from datetime import datetime
+    # Score rows made up for the test: a rescoring, a NaN retry and two models.
     rows = [(1, "a", 0.9, datetime(2026, 1, 1)), (1, "a", 0.1, datetime(2026, 1, 2)), (1, "b", 0.2, datetime(2026, 1, 1)),
             (2, "a", float("nan"), datetime(2026, 1, 3)), (2, "a", 0.7, datetime(2026, 1, 1)),
             (2, "b", 0.6, datetime(2026, 1, 1))]

@@ -23,6 +23,7 @@ def test_matches_duckdb(spark, folder, job, sql):
 
 
 def test_thresholds(spark):
+    # Scores made up for the test, on and around the thresholds.
     df = spark.createDataFrame([(0.2,), (0.200001,), (0.8,), (0.800001,), (None,), (float("nan"),),
                                 (0.5,), (0.500001,)], "score double")
     rows = routing.binarize(routing.route_by_score(df)).collect()
@@ -38,6 +39,7 @@ def test_anomaly_rate_of_no_rows(spark):
 
 
 def test_message_texts(spark):
+    # Feature values made up for the test.
     df = spark.createDataFrame([(0.5, None, 1, 0.25, 0.1234565, 0.000662, 1.0)],
                                "a double, b double, class int, c double, d double, e double, f double")
     row = df.select(encoding.row_message(["a", "b"], "class").alias("row"),

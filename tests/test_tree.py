@@ -55,6 +55,7 @@ def test_save_load_and_stream_give_same_scores(spark, cases, scratch_dir):
 
 
 def test_majority_class_one_still_routes_as_anomaly(spark):
+    # Cases made up for the test, with class 1 as the majority.
     rows = [(i, float(i % 4) + (i % 7) / 100, 1 if i % 4 else 0) for i in range(200)]
     df = spark.createDataFrame(rows, "record_id long, x double, class int")
     model = trees.fit_tree(df, ["x"])

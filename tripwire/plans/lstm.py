@@ -43,7 +43,7 @@ def train_lstm_model(spark: SparkSession, data_dir: str, output_dir: str | None
     out = output_dir or run_dir(spark, "train_lstm_model")
     cases = complete_rows(labelled_cases(spark, data_dir), FEATURES)
     split = sampling.exact_split(cases.select("record_id"), seed=seed)
-    split.write.mode("overwrite").parquet(os.path.join(out, "split"))
+    split.write.parquet(os.path.join(out, "split"))
     assigned = cases.join(spark.read.parquet(os.path.join(out, "split")), "record_id")
     train = assigned.where(F.col("split") == "train").drop("split")
     test = assigned.where(F.col("split") == "test").drop("split")
@@ -51,7 +51,7 @@ def train_lstm_model(spark: SparkSession, data_dir: str, output_dir: str | None
     top_id = train.agg(F.max("record_id")).first()[0] or 0
     # Originals in id order, then synthetic rows in the order they were made.
     ordered = balanced.withColumn("seq", F.coalesce(F.col("record_id"), F.lit(top_id + 1) + F.col("synthetic_no")))
-    ordered.write.mode("overwrite").parquet(os.path.join(out, "balanced"))
+    ordered.write.parquet(os.path.join(out, "balanced"))
     ordered = spark.read.parquet(os.path.join(out, "balanced"))
     parts = sampling.validation_tail(ordered, order_col="seq")
     fit_rows = parts.where(F.col("split") == "train")
@@ -62,11 +62,11 @@ def train_lstm_model(spark: SparkSession, data_dir: str, output_dir: str | None
     model, history = lstm.fit(fit_rows, FEATURES, LABEL, "seq", validation=val_rows, epochs=epochs, seed=seed,
                               stats=(np.array(means), np.array(stds)))
     lstm.save_model(spark, model, os.path.join(out, "model"))
-    spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.parquet(
         os.path.join(out, "history"))
     _TRAINED[_key(spark, data_dir)] = out
     scored = test.select("record_id", F.col(LABEL).alias("label"), lstm.score_column(spark, model).alias("score"))
-    scored.write.mode("overwrite").parquet(os.path.join(out, "test_scores"))
+    scored.write.parquet(os.path.join(out, "test_scores"))
     scored = spark.read.parquet(os.path.join(out, "test_scores")).withColumn("model", F.lit("lstm"))
     scored = scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
     counts = metrics.confusion_counts(scored)
@@ -109,7 +109,7 @@ def fit_lstm(spark: SparkSession, data_dir: str, output_dir: str | None = None,
     cases = complete_rows(labelled_cases(spark, data_dir), FEATURES)
     model, history = lstm.fit(cases, FEATURES, LABEL, "record_id", epochs=epochs, seed=seed)
     lstm.save_model(spark, model, os.path.join(out, "model"))
-    spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.parquet(
         os.path.join(out, "history"))
     return spark.createDataFrame(lstm_net.parameter_counts(model.units, model.dense),
                                  "layer string, units int, parameters bigint")
@@ -142,7 +142,7 @@ def detect_landed_batch(spark: SparkSession, data_dir: str, servers: str | None
     scored = accepted.withColumn("predictions", lstm.score_column(spark, model))
     routed = routing.route_by_score(scored, score="predictions").withColumn(
         "value", encoding.row_message(FEATURES, LABEL))
-    routed.select("file_name", "line_no", LABEL, "predictions", "topic", "value").write.mode("overwrite").parquet(
+    routed.select("file_name", "line_no", LABEL, "predictions", "topic", "value").write.parquet(
         os.path.join(out, "scored"))
     result = spark.read.parquet(os.path.join(out, "scored"))
     outputs.write_csv(result.drop("value"), os.path.join(out, "scored_csv"))

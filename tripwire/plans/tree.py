@@ -38,7 +38,7 @@ def fit_tree(spark: SparkSession, data_dir: str, max_depth: int = 5, min_instanc
     cases = trees.complete_rows(labelled_cases(spark, data_dir), FEATURES)
     model = trees.fit_tree(cases, FEATURES, max_depth=max_depth, min_instances=min_instances, seed=seed)
     path = os.path.join(run_dir(spark, "fit_tree"), "model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     _MODELS[_key(spark, data_dir, "fit")] = path
     scored = trees.score_tree(model, cases, FEATURES, keep=("record_id", LABEL))
     stats = scored.agg(F.count(F.lit(1)).alias("rows"),
@@ -66,16 +66,16 @@ def train_tree_model(spark: SparkSession, data_dir: str, output_dir: str | None
     cases = trees.complete_rows(labelled_cases(spark, data_dir), FEATURES)
     split = sampling.random_split(cases, seed=seed)
     split_path = os.path.join(out, "split")
-    split.select("record_id", "split").write.mode("overwrite").parquet(split_path)
+    split.select("record_id", "split").write.parquet(split_path)
     assigned = cases.join(spark.read.parquet(split_path), "record_id")
     train = assigned.where(F.col("split") == "train").drop("split")
     test = assigned.where(F.col("split") == "test").drop("split")
     cv = trees.tune_tree(train, FEATURES, seed=seed)
     model: PipelineModel = cv.bestModel
-    model.write().overwrite().save(os.path.join(out, "model"))
+    model.write().save(os.path.join(out, "model"))
     _MODELS[_key(spark, data_dir, "train")] = out
     scored_test = trees.score_tree(model, test, FEATURES, keep=("record_id", LABEL))
-    scored_test.write.mode("overwrite").parquet(os.path.join(out, "test_scores"))
+    scored_test.write.parquet(os.path.join(out, "test_scores"))
     scored_test = spark.read.parquet(os.path.join(out, "test_scores"))
     evaluated = scored_test.select(F.lit("tree").alias("model"), F.col(LABEL).alias("label"), "prediction",
                                    F.col("probability").alias("score"))
@@ -132,7 +132,7 @@ def tree_detect_publish(spark: SparkSession, data_dir: str, servers: str | None
     text = encoding.vector_message(FEATURES)
     routed = routing.route_by_label(scored).select("record_id", "prediction", "topic", text.alias("key"),
                                                    text.alias("value"))
-    routed.write.mode("overwrite").parquet(os.path.join(out, "scored"))
+    routed.write.parquet(os.path.join(out, "scored"))
     result = spark.read.parquet(os.path.join(out, "scored"))
     outputs.publish(result, key="key", servers=servers, path=os.path.join(out, "topics"), extra=("record_id",))
     rate = result.agg(F.count(F.lit(1)).alias("total_rows"),

@@ -55,9 +55,11 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if configured:
+        if not jdir.isDefined():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return str(jdir.get()).rstrip("/")
     master = spark.sparkContext.master

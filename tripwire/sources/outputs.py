@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write CSV with a header, replacing earlier output. `single_file`
+    """Write CSV with a header to a new folder (an existing one is an error:
+    jobs write into folders made for their own run). `single_file`
     coalesces to one task and is meant only for small exports."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.option("header", True).csv(path)
 
 
 def publish(df: DataFrame, value: str = "value", topic: str = "topic", key: str | None = None,

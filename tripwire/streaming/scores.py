@@ -30,11 +30,13 @@ def route_stream(scores: DataFrame, path: str, checkpoint: str, trigger: str | N
 
 def rate_stream(scores: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Keep per-model totals and anomalies in streaming state; after every
-    micro-batch the complete table of running rates replaces `path`."""
+    micro-batch the complete table of running rates is written to
+    `<path>/batch=<id>`, so the folder with the highest id is current. A
+    re-run batch replaces only its own folder."""
     rates = routing.anomaly_rate(scores)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id:012d}"))
 
     writer = rates.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
@@ -55,7 +57,14 @@ def stream_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_anomaly_rate")
     scores = streams.read_files(spark, table_path(data_dir, "model_scores"))
     rate_stream(scores, os.path.join(out, "rates"), os.path.join(out, "checkpoint")).awaitTermination()
-    return spark.read.parquet(os.path.join(out, "rates")).select("model", "total_rows", "anomalies", "anomaly_ratio")
+    return current_rates(spark, os.path.join(out, "rates"))
+
+
+def current_rates(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete table of running rates written by `rate_stream`."""
+    rates = spark.read.parquet(path)
+    latest = rates.agg(F.max("batch")).first()[0]
+    return rates.where(F.col("batch") == latest).select("model", "total_rows", "anomalies", "anomaly_ratio")
 
 
 # The same results in DuckDB SQL over the scores table.

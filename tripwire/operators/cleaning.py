@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwire.functions.text import BLANK_PATTERN, DECIMAL_PATTERN, TRIM_PATTERN, decode_utf8
+from tripwire.functions.text import BLANK_PATTERN, decode_utf8, is_decimal, trim_cell
 from tripwire.schema import CASE_COLUMNS, FEATURES, FEED_TOPIC, LABEL
 
 # Outcomes of cleaning one payload, in the order the rules are tested.
@@ -73,10 +73,6 @@ def check_width(df: DataFrame, text: str = "value", expected: int = EXPECTED_CEL
     return out
 
 
-def trimmed(cell: Column) -> Column:
-    return F.regexp_replace(cell, TRIM_PATTERN, "")
-
-
 def strip_enclosing_quotes(text: Column) -> Column:
     """Remove one pair of double quotes enclosing the whole text."""
     return F.regexp_replace(text, r'(?s)^"(.*)"$', "$1")
@@ -90,20 +86,16 @@ def payload_cells(text: Column | str, drop_bom: bool = True) -> Column:
     if drop_bom:
         t = F.regexp_replace(t, "^﻿", "")
     t = strip_enclosing_quotes(t)
-    return F.when(t.isNotNull(), F.transform(F.split(t, ",", -1), lambda c: F.nullif(trimmed(c), F.lit(""))))
-
-
-def _is_number(c: Column) -> Column:
-    return c.rlike(DECIMAL_PATTERN)
+    return F.when(t.isNotNull(), F.transform(F.split(t, ",", -1), lambda c: F.nullif(trim_cell(c), F.lit(""))))
 
 
 def outcome(cells: Column) -> Column:
     """The cleaning outcome of a payload's cells (see OUTCOMES)."""
     all_null = F.forall(cells, lambda c: c.isNull())
     header = (F.get(cells, 0) == HEADER_TOKEN) & (F.size(F.filter(cells, lambda c: c.isNotNull())) == 1)
-    bad_number = F.exists(cells, lambda c: c.isNotNull() & ~_is_number(c))
+    bad_number = F.exists(cells, lambda c: c.isNotNull() & ~is_decimal(c))
     last = F.get(cells, EXPECTED_CELLS - 1)
-    good_class = _is_number(last) & last.try_cast("double").isin(0.0, 1.0)
+    good_class = is_decimal(last) & last.try_cast("double").isin(0.0, 1.0)
     return (F.when(cells.isNull() | all_null, F.lit("blank"))
             .when(header, F.lit("header"))
             .when(F.size(cells) != EXPECTED_CELLS, F.lit("width"))
@@ -154,11 +146,11 @@ def apply_case_schema(df: DataFrame, keys: Sequence[str], text: str = "value") -
     whole number. One pair of enclosing quotes is removed and cells are
     trimmed; cells after the 22nd are ignored. No row is dropped."""
     t = strip_enclosing_quotes(F.col(text))
-    cells = F.when(t.isNotNull(), F.transform(F.split(t, ",", -1), lambda c: trimmed(c)))
-    feats = [F.when(_is_number(F.get(cells, i)), F.get(cells, i).try_cast("double")).alias(name)
+    cells = F.when(t.isNotNull(), F.transform(F.split(t, ",", -1), lambda c: trim_cell(c)))
+    feats = [F.when(is_decimal(F.get(cells, i)), F.get(cells, i).try_cast("double")).alias(name)
              for i, name in enumerate(FEATURES)]
     raw = F.get(cells, len(FEATURES))
-    number = F.when(_is_number(raw), raw.try_cast("double"))
+    number = F.when(is_decimal(raw), raw.try_cast("double"))
     whole = F.when((number == F.floor(number)) & (F.abs(number) < 2 ** 31), number.cast("int"))
     return df.select(*keys, *feats, whole.alias(LABEL))
 

@@ -164,14 +164,52 @@ def _co_moments(shift: list[float]):
     return run
 
 
+def _merge_arrays(ops: dict[str, str]):
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        acc = {}
+        for pdf in batches:
+            for name, op in ops.items():
+                stacked = np.stack(pdf[name].to_numpy())
+                value = stacked.sum(0) if op == "sum" else stacked.min(0) if op == "min" else stacked.max(0)
+                if name not in acc:
+                    acc[name] = value
+                elif op == "sum":
+                    acc[name] = acc[name] + value
+                else:
+                    acc[name] = np.minimum(acc[name], value) if op == "min" else np.maximum(acc[name], value)
+        if acc:
+            yield pd.DataFrame({name: [v.tolist()] for name, v in acc.items()})
+    return run
+
+
+def reduce_arrays(partials: DataFrame, ops: dict[str, str], fan_in: int = 64) -> dict[str, list[float]]:
+    """Combine equally long array columns element by element ("sum", "min"
+    or "max") over all rows. Rows are first merged on the executors in at
+    most `fan_in` groups, so the driver receives `fan_in` rows however many
+    partitions produced partial results."""
+    schema = ", ".join(f"{name} array<double>" for name in ops)
+    grouped = partials.repartition(fan_in).mapInPandas(_merge_arrays(ops), schema)
+    rows = grouped.collect()
+    import numpy as np
+    out = {}
+    for name, op in ops.items():
+        stacked = np.stack([np.array(r[name]) for r in rows])
+        out[name] = (stacked.sum(0) if op == "sum" else stacked.min(0) if op == "min" else stacked.max(0)).tolist()
+    return out
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns over rows where
     both are non-null; null for fewer than two rows or a column constant
     over them; the diagonal is 1 unless null.
 
     Each partition reduces its rows to a few k x k matrices of pairwise
-    sums with NumPy; the driver adds up those small matrices. Values are
-    shifted by the column means first, which keeps the sums well conditioned.
+    sums with NumPy; those are merged on the executors in a bounded number of
+    groups, and the driver adds up the few that remain. Values are shifted by
+    the column means first, which keeps the sums well conditioned.
     """
     import numpy as np
 
@@ -183,11 +221,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     means = wide.agg(*[F.avg(c) for c in cols]).first()
     shift = [float(v) if v is not None else 0.0 for v in means]
     schema = ", ".join(f"{name} array<double>" for name in ("n", "sx", "sxx", "sxy", "lo", "hi"))
-    parts = wide.mapInPandas(_co_moments(shift), schema).collect()
-    total = {name: sum(np.array(p[name]).reshape(k, k) for p in parts) for name in ("n", "sx", "sxx", "sxy")}
-    lo = np.min([np.array(p["lo"]).reshape(k, k) for p in parts], axis=0)
-    hi = np.max([np.array(p["hi"]).reshape(k, k) for p in parts], axis=0)
-    n, sx, sxx, sxy = total["n"], total["sx"], total["sxx"], total["sxy"]
+    partials = wide.mapInPandas(_co_moments(shift), schema)
+    ops = {"n": "sum", "sx": "sum", "sxx": "sum", "sxy": "sum", "lo": "min", "hi": "max"}
+    merged = reduce_arrays(partials, ops)
+    n, sx, sxx, sxy, lo, hi = (np.array(merged[name]).reshape(k, k) for name in ("n", "sx", "sxx", "sxy", "lo", "hi"))
     rows = []
     for a in range(k):
         for b in range(k):

@@ -95,3 +95,29 @@ def test_rate_restart_does_not_double_count(spark, scratch_dir):
 def test_single_file_stream(spark):
     path = data_dir("sf0.001") + "/model_scores.parquet"
     assert streams.read_files(spark, path).isStreaming
+
+
+def test_clean_restart_keeps_cases_and_quarantine_exact(spark, scratch_dir):
+    from tripwire.plans import feed as feed_jobs
+
+    chunks = _split_feed(spark, os.path.join(scratch_dir, "chunks"), 3)
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    out, ck = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "ck")
+    template = spark.read.parquet(chunks[0])
+
+    def run():
+        stream = spark.readStream.schema(template.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        feed_streams.clean_stream(feed_streams.topic_stream(stream.where("topic = 'generated'")), out, ck
+                                  ).awaitTermination()
+
+    _arrive(chunks[0], inbox)
+    run()
+    _arrive(chunks[1], inbox)
+    _arrive(chunks[2], inbox)
+    run()
+    accepted, rejected = feed_jobs.clean_feed_batch(spark, data_dir("odd"))
+    cases = spark.read.parquet(os.path.join(out, "cases")).drop("batch")
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).drop("batch")
+    assert sorted(cases.collect()) == sorted(accepted.collect())
+    assert sorted(quarantine.collect()) == sorted(rejected.collect())

@@ -10,13 +10,15 @@ the fitted scaling and indexes and never refits them on the rows it scores.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,35 +61,69 @@ def fold_column(id_col: str, folds: int = FOLDS, seed: int = 1234):
     return F.floor(uniform(seed, "fold", id_col) * folds).cast("int")
 
 
+@dataclass
+class TuneResult:
+    """Cross-validation outcome: one (max_depth, min_instances) setting and
+    mean fold accuracy per grid point, and the best setting refitted on all rows."""
+    settings: list[tuple[int, int]]
+    mean_accuracy: list[float]
+    best_model: PipelineModel
+
+    @property
+    def best_index(self) -> int:
+        return max(range(len(self.mean_accuracy)), key=lambda i: self.mean_accuracy[i])
+
+
 def tune_tree(df: DataFrame, cols: Sequence[str], id_col: str = "record_id", label: str = "class",
               depths: Sequence[int] = DEPTHS, min_instances: Sequence[int] = MIN_INSTANCES, folds: int = FOLDS,
-              seed: int = 1234, parallelism: int | None = None) -> CrossValidatorModel:
+              seed: int = 1234, parallelism: int | None = None) -> TuneResult:
     """Choose depth and node minimum by `folds`-fold cross-validated accuracy,
-    then refit the best setting on all rows: len(grid) * folds + 1 fits.
-    Settings are fitted `parallelism` at a time (by default as many as the
-    grid has, up to the cluster's default parallelism)."""
-    pipeline, tree = tree_pipeline(cols, label, seed=seed)
-    grid = (ParamGridBuilder().addGrid(tree.maxDepth, list(depths))
-            .addGrid(tree.minInstancesPerNode, list(min_instances)).build())
+    then refit the best setting on all rows: len(grid) * folds + 1 tree fits.
+
+    In each fold the label index, scaling and category stages are fitted once
+    on the fold's training rows (never on its held-out rows) and shared by
+    every setting; only the trees differ. Trees of one fold are fitted
+    `parallelism` at a time (by default as many as the grid has, up to the
+    cluster's default parallelism).
+    """
+    spark = df.sparkSession
+    settings = [(d, m) for d in depths for m in min_instances]
     if parallelism is None:
-        parallelism = max(1, min(len(grid), df.sparkSession.sparkContext.defaultParallelism))
+        parallelism = max(1, min(len(settings), spark.sparkContext.defaultParallelism))
+    data = complete_rows(df, cols).withColumn("fold", fold_column(id_col, folds, seed)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
-                        foldCol="fold", parallelism=parallelism, seed=seed)
-    data = complete_rows(df, cols).withColumn("fold", fold_column(id_col, folds, seed))
-    return cv.fit(data)
-
-
-def grid_results(cv_model: CrossValidatorModel) -> list[tuple[int, int, float, bool]]:
+    totals = [0.0] * len(settings)
+    for fold in range(folds):
+        train = data.where(F.col("fold") != fold)
+        held = data.where(F.col("fold") == fold)
+        prefix_stages = tree_pipeline(cols, label, seed=seed)[0].getStages()[:-1]
+        prefix = Pipeline(stages=prefix_stages).fit(train)
+        fitted = prefix.transform(train).select("label", "indexedFeatures").persist(StorageLevel.MEMORY_AND_DISK)
+        scored = prefix.transform(held).select("label", "indexedFeatures").persist(StorageLevel.MEMORY_AND_DISK)
+
+        def accuracy_of(setting: tuple[int, int]) -> float:
+            tree = DecisionTreeClassifier(labelCol="label", featuresCol="indexedFeatures", impurity="gini",
+                                          maxBins=32, maxDepth=setting[0], minInstancesPerNode=setting[1], seed=seed)
+            return evaluator.evaluate(tree.fit(fitted).transform(scored))
+
+        with ThreadPool(parallelism) as pool:
+            for i, acc in enumerate(pool.map(accuracy_of, settings)):
+                totals[i] += acc
+        fitted.unpersist()
+        scored.unpersist()
+    means = [t / folds for t in totals]
+    best = max(range(len(settings)), key=lambda i: means[i])
+    model = fit_tree(data.drop("fold"), cols, label, settings[best][0], settings[best][1], seed)
+    data.unpersist()
+    return TuneResult(settings, means, model)
+
+
+def grid_results(result: TuneResult) -> list[tuple[int, int, float, bool]]:
     """(max_depth, min_instances_per_node, mean_accuracy, best) per setting;
     exactly one setting, the first with the highest accuracy, is best."""
-    metrics = list(cv_model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: metrics[i])
-    rows = []
-    for i, params in enumerate(cv_model.getEstimatorParamMaps()):
-        named = {p.name: v for p, v in params.items()}
-        rows.append((int(named["maxDepth"]), int(named["minInstancesPerNode"]), float(metrics[i]), i == best))
-    return rows
+    best = result.best_index
+    return [(d, m, float(a), i == best) for i, ((d, m), a) in enumerate(zip(result.settings, result.mean_accuracy))]
 
 
 def tree_stage(model: PipelineModel) -> DecisionTreeClassificationModel:

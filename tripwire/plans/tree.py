@@ -71,7 +71,7 @@ def train_tree_model(spark: SparkSession, data_dir: str, output_dir: str | None
     train = assigned.where(F.col("split") == "train").drop("split")
     test = assigned.where(F.col("split") == "test").drop("split")
     cv = trees.tune_tree(train, FEATURES, seed=seed)
-    model: PipelineModel = cv.bestModel
+    model: PipelineModel = cv.best_model
     model.write().save(os.path.join(out, "model"))
     _MODELS[_key(spark, data_dir, "train")] = out
     scored_test = trees.score_tree(model, test, FEATURES, keep=("record_id", LABEL))

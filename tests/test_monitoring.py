@@ -26,3 +26,59 @@ def test_latest_score_wins(spark):
     df = spark.createDataFrame(rows, "record_id long, model string, score double, scored_at timestamp")
     got = {(r["record_id"], r["model"]): r["score"] for r in monitoring.latest_scores(df).collect()}
     assert got == {(1, "a"): 0.1, (1, "b"): 0.2, (2, "a"): 0.7, (2, "b"): 0.6}
+
+
+NEW_CASES = [
+    (monitoring.weekly_score_trend, monitoring.WEEKLY_SCORE_TREND_SQL),
+    (monitoring.feed_arrival_lateness, monitoring.FEED_ARRIVAL_LATENESS_SQL),
+    (monitoring.duplicate_landed_files, monitoring.DUPLICATE_LANDED_FILES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", NEW_CASES, ids=[c[0].__name__ for c in NEW_CASES])
+def test_new_jobs_match_duckdb(spark, folder, job, sql):
+    assert_matches_sql(job(spark, data_dir(folder)), sql, data_dir(folder))
+
+
+def test_running_max_across_buckets(spark):
+    import random
+
+    from tripwire.operators.ordering import scan_in_order
+    rng = random.Random(7)
+    # Made-up rows: two keys, one much larger, so the larger is cut into many buckets.
+    rows = [(k, i, rng.randint(0, 1000)) for k, n in ((0, 900), (1, 40)) for i in rng.sample(range(5000), n)]
+    df = spark.createDataFrame(rows, "k int, pos long, t long")
+    got = {(r["k"], r["pos"]): r["max_before_t"]
+           for r in scan_in_order(df, ["k"], "pos", maxes=["t"], rows_per_bucket=50).collect()}
+    expected = {}
+    for k in (0, 1):
+        top = None
+        for _, pos, t in sorted(r for r in rows if r[0] == k):
+            expected[(k, pos)] = top
+            top = t if top is None else max(top, t)
+    assert got == expected
+
+
+def test_duplicate_files_checked_line_by_line(spark, scratch_dir, monkeypatch):
+    import os
+
+    from pyspark.sql import functions as F
+    # Made-up landed files: b and d copy a, c differs from a in one line, e copies c.
+    content = {"a": ["x", "y", "z"], "b": ["x", "y", "z"], "c": ["x", "q", "z"], "d": ["x", "y", "z"],
+               "e": ["x", "q", "z"], "f": ["x", "y"]}
+    rows = [(f"landed/{name}.csv", i + 1, text) for name, lines in content.items() for i, text in enumerate(lines)]
+    rows.append(("landed/b.csv", 1, "x"))  # a redelivered copy of a line
+    folder = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(
+        os.path.join(folder, "landed_lines.parquet"))
+    real = monitoring._file_signatures
+
+    def colliding(lines):
+        # Every file of the same length gets the same hashes, as if they collided.
+        return real(lines).withColumn("_h1", F.lit(0).cast("long")).withColumn("_h2", F.lit(0).cast("long"))
+
+    monkeypatch.setattr(monitoring, "_file_signatures", colliding)
+    got = sorted(tuple(r) for r in monitoring.duplicate_landed_files(spark, folder).collect())
+    assert got == [("landed/b.csv", 3, "landed/a.csv"), ("landed/d.csv", 3, "landed/a.csv"),
+                   ("landed/e.csv", 3, "landed/c.csv")]

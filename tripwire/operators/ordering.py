@@ -61,10 +61,12 @@ def bucketize(df: DataFrame, keys: Sequence[str], value: str,
 
 def scan_in_order(df: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str] = (),
                   leads: Sequence[str] = (), descending: bool = False,
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int = ROWS_PER_BUCKET, maxes: Sequence[str] = ()) -> DataFrame:
     """Walk each key's rows in order of `value` and add, for every row,
-    `before_<c>`: the total of column c over the rows that come earlier, and
-    `next_<c>`: column c of the following row (null for the last row).
+    `before_<c>`: the total of column c over the rows that come earlier,
+    `next_<c>`: column c of the following row (null for the last row), and
+    `max_before_<c>`: the largest value of column c among the earlier rows
+    (null for the first row).
 
     `value` should be distinct within a key (aggregate ties first) and must
     not be null or NaN.
@@ -79,6 +81,7 @@ def scan_in_order(df: DataFrame, keys: Sequence[str], value: str, sums: Sequence
     totals = staged.groupBy(*keys, _BUCKET).agg(
         *[F.sum(c).alias(f"_total_{c}") for c in sums],
         *[first_of(c, value).alias(f"_first_{c}") for c in leads],
+        *[F.max(c).alias(f"_top_{c}") for c in maxes],
     )
     bucket_order = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
     over_buckets = Window.partitionBy(*keys).orderBy(bucket_order)
@@ -87,6 +90,7 @@ def scan_in_order(df: DataFrame, keys: Sequence[str], value: str, sums: Sequence
         *keys, _BUCKET,
         *[F.coalesce(F.sum(f"_total_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}") for c in sums],
         *[F.lead(f"_first_{c}").over(over_buckets).alias(f"_following_{c}") for c in leads],
+        *[F.max(f"_top_{c}").over(earlier).alias(f"_ceiling_{c}") for c in maxes],
     )
     if bound <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
@@ -98,6 +102,7 @@ def scan_in_order(df: DataFrame, keys: Sequence[str], value: str, sums: Sequence
         *df.columns,
         *[(F.coalesce(F.sum(c).over(before), F.lit(0)) + F.col(f"_offset_{c}")).alias(f"before_{c}") for c in sums],
         *[F.coalesce(F.lead(c).over(within), F.col(f"_following_{c}")).alias(f"next_{c}") for c in leads],
+        *[F.greatest(F.max(c).over(before), F.col(f"_ceiling_{c}")).alias(f"max_before_{c}") for c in maxes],
     )
 
 

@@ -86,7 +86,7 @@ def test_rate_restart_does_not_double_count(spark, scratch_dir):
     run()
     halves[1].write.parquet(os.path.join(inbox, "b"))
     run()
-    got = {r["model"]: (r["total_rows"], r["anomalies"]) for r in spark.read.parquet(out).collect()}
+    got = {r["model"]: (r["total_rows"], r["anomalies"]) for r in score_streams.current_rates(spark, out).collect()}
     want = {r["model"]: (r["n"], r["a"]) for r in scores.groupBy("model").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(~F.isnan("score") & (F.col("score") > 0.8), 1)).alias("a")).collect()}
     assert got == want

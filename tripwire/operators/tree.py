@@ -82,9 +82,12 @@ def tune_tree(df: DataFrame, cols: Sequence[str], id_col: str = "record_id", lab
 
     In each fold the label index, scaling and category stages are fitted once
     on the fold's training rows (never on its held-out rows) and shared by
-    every setting; only the trees differ. Trees of one fold are fitted
-    `parallelism` at a time (by default as many as the grid has, up to the
-    cluster's default parallelism).
+    every setting; only the trees differ. All len(grid) * folds trees are
+    then fitted `parallelism` at a time (by default as many as the grid has,
+    up to the cluster's default parallelism), so deep trees of one fold
+    overlap with those of the others. Each fold keeps only its label and
+    indexed features, cached in memory and spilled to disk when they do not
+    fit.
     """
     spark = df.sparkSession
     settings = [(d, m) for d in depths for m in min_instances]
@@ -93,23 +96,30 @@ def tune_tree(df: DataFrame, cols: Sequence[str], id_col: str = "record_id", lab
     data = complete_rows(df, cols).withColumn("fold", fold_column(id_col, folds, seed)).persist(
         StorageLevel.MEMORY_AND_DISK)
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-    totals = [0.0] * len(settings)
-    for fold in range(folds):
+
+    def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
         train = data.where(F.col("fold") != fold)
         held = data.where(F.col("fold") == fold)
-        prefix_stages = tree_pipeline(cols, label, seed=seed)[0].getStages()[:-1]
-        prefix = Pipeline(stages=prefix_stages).fit(train)
+        prefix = Pipeline(stages=tree_pipeline(cols, label, seed=seed)[0].getStages()[:-1]).fit(train)
         fitted = prefix.transform(train).select("label", "indexedFeatures").persist(StorageLevel.MEMORY_AND_DISK)
         scored = prefix.transform(held).select("label", "indexedFeatures").persist(StorageLevel.MEMORY_AND_DISK)
-
-        def accuracy_of(setting: tuple[int, int]) -> float:
-            tree = DecisionTreeClassifier(labelCol="label", featuresCol="indexedFeatures", impurity="gini",
-                                          maxBins=32, maxDepth=setting[0], minInstancesPerNode=setting[1], seed=seed)
-            return evaluator.evaluate(tree.fit(fitted).transform(scored))
-
-        with ThreadPool(parallelism) as pool:
-            for i, acc in enumerate(pool.map(accuracy_of, settings)):
-                totals[i] += acc
+        return fitted, scored
+
+    def accuracy_of(task: tuple[int, int]) -> float:
+        fold, i = task
+        fitted, scored = prepared[fold]
+        tree = DecisionTreeClassifier(labelCol="label", featuresCol="indexedFeatures", impurity="gini",
+                                      maxBins=32, maxDepth=settings[i][0], minInstancesPerNode=settings[i][1],
+                                      seed=seed)
+        return evaluator.evaluate(tree.fit(fitted).transform(scored))
+
+    with ThreadPool(parallelism) as pool:
+        prepared = pool.map(prepare, range(folds))
+        tasks = [(fold, i) for i in range(len(settings)) for fold in range(folds)]
+        totals = [0.0] * len(settings)
+        for (fold, i), acc in zip(tasks, pool.map(accuracy_of, tasks)):
+            totals[i] += acc
+    for fitted, scored in prepared:
         fitted.unpersist()
         scored.unpersist()
     means = [t / folds for t in totals]

@@ -1,9 +1,16 @@
-"""Monitoring jobs against DuckDB, plus a hand-made agreement case."""
+"""Monitoring jobs against DuckDB, plus made-up cases for latest scores, long
+ordered scans and colliding file hashes, and laws of the device anomaly rate."""
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.conftest import assert_matches_sql, data_dir
+from tripwire.functions.text import decode_utf8
+from tripwire.operators import cleaning
+from tripwire.operators import tree as trees
 from tripwire.plans import monitoring
+from tripwire.plans.tree import trained_model_dir
+from tripwire.schema import FEATURES
 
 CASES = [
     (monitoring.model_agreement, monitoring.MODEL_AGREEMENT_SQL),
@@ -82,3 +89,22 @@ def test_duplicate_files_checked_line_by_line(spark, scratch_dir, monkeypatch):
     got = sorted(tuple(r) for r in monitoring.duplicate_landed_files(spark, folder).collect())
     assert got == [("landed/b.csv", 3, "landed/a.csv"), ("landed/d.csv", 3, "landed/a.csv"),
                    ("landed/e.csv", 3, "landed/c.csv")]
+
+
+def test_device_anomaly_rate_counts(spark):
+    folder = data_dir("odd")
+    got = {r["device"]: r for r in monitoring.device_anomaly_rate(spark, folder).collect()}
+    quality = {r["device"]: r["accepted"] for r in monitoring.device_quality_summary(spark, folder).collect()}
+    assert {d: r["accepted"] for d, r in got.items()} == {d: n for d, n in quality.items() if n > 0}
+    # The same model's predictions, counted per device outside Spark.
+    model = PipelineModel.load(trained_model_dir(spark, folder) + "/model")
+    feed = spark.read.parquet(folder + "/feed_messages.parquet")
+    records = cleaning.topic_records(feed).select(decode_utf8("key").alias("device"), "value")
+    staged = cleaning.classified_cases(cleaning.decoded(records), ["device"]).where("outcome = 'accepted'")
+    rows = trees.score_tree(model, staged.select("device", *FEATURES, "class"), FEATURES,
+                            keep=("device", "class")).toPandas()
+    for device, r in got.items():
+        part = rows[rows["device"].isna()] if device is None else rows[rows["device"] == device]
+        assert r["scored"] == part["prediction"].notna().sum()
+        assert r["predicted_anomalies"] == (part["prediction"] == 1).sum()
+        assert r["predicted_anomalies"] <= r["scored"] <= r["accepted"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import ring
+from tripwire.llm import licences, ring
 from tripwire.sources.tables import read_table
 
 
@@ -22,3 +22,9 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ring.ring_shards(docs, "doc_id").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences named or spelled out in each document: doc_id, licence and
+    the identifiers of the licence sentences found."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import licences, ring
+from tripwire.llm import licences, lines, ring
 from tripwire.sources.tables import read_table
 
 
@@ -28,3 +28,10 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences named or spelled out in each document: doc_id, licence and
     the identifiers of the licence sentences found."""
     return licences.scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages of three and more lines that an
+    earlier place already holds: doc_id, text and removed_lines."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs)

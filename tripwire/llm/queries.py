@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import licences, lines, ring
+from tripwire.llm import licences, lines, ring, token_files
+from tripwire.session import run_dir
 from tripwire.sources.tables import read_table
 
+END_ID = 2
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents to 16 shards of equal row counts on a hash ring.
@@ -35,3 +49,23 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier place already holds: doc_id, text and removed_lines."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return lines.drop_repeated_lines(docs)
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to Parquet files and read them back:
+    doc_id, start (ids of all documents before it), n_tokens and ids_crc32
+    (of the ids as little-endian unsigned 32-bit integers)."""
+    path = run_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path,
+                                  tokenizer_file("byte_bpe_50k.json"), END_ID)
+
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+            sums = [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.record_batch([*batch.columns[:3], pa.array(sums, pa.int64())],
+                                  names=["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return token_files.read_token_files(spark, path).mapInArrow(
+        checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

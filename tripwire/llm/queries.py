@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import licences, lines, ring, token_files
+from tripwire.llm import licences, lines, packing, ring, token_files
 from tripwire.session import run_dir
 from tripwire.sources.tables import read_table
 
@@ -69,3 +69,13 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return token_files.read_token_files(spark, path).mapInArrow(
         checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens with related
+    neighbours. Returns the pieces: doc_id, start, length, ids_crc32 (of the
+    ids as little-endian unsigned 32-bit integers), doc_tokens, sequence_id
+    and offset."""
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")

@@ -32,8 +32,12 @@ def both(request):
     return own, plain
 
 
-@settings(max_examples=400, deadline=None)
-@given(text=st.text(alphabet=st.one_of(st.sampled_from("aAbIΣİßé1² _'s.,!?;:-\t\n\r\x1c\x85\xa0 ́​中½<|>"),
+LETTERS = "".join(map(chr, range(0xC0, 0x250)))
+
+
+@settings(max_examples=600, deadline=None)
+@given(text=st.lists(st.text(alphabet=st.sampled_from("abcdeXYZ" + LETTERS), max_size=6), max_size=6).map(" ".join) |
+       st.text(alphabet=st.one_of(st.sampled_from("aAbIΣİßé1² _'s.,!?;:-\t\n\r\x1c\x85\xa0 ́​中½<|>"),
                                        st.characters(codec="utf-8")), max_size=40))
 def test_word_by_word_equals_whole_text(both, text):
     own, plain = both
@@ -46,7 +50,7 @@ def test_memory_stays_bounded(both, monkeypatch):
     for i in range(20):
         text = " ".join(f"w{i}x{j}" for j in range(20)) + " " + "long" * 30
         assert np.frombuffer(own.encode([text], 2)[0], own.dtype).tolist() == [*whole(plain, text), 2]
-        assert len(own.known) <= 50 and max(map(len, own.known)) <= token_ids.LONGEST_REMEMBERED
+        assert len(own) <= 50 and max(map(len, own), default=0) <= token_ids.LONGEST_REMEMBERED
     assert own.encode([], 2) == []
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import licences, lines, packing, ring, token_files
+from tripwire.llm import licences, lines, packing, ring, simhash, token_files
 from tripwire.session import run_dir
 from tripwire.sources.tables import read_table
 
@@ -79,3 +79,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document (shingles of three words) and
+    the smallest doc_id of its group, whose members are linked by fingerprints
+    that differ in three bits at most."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, max_bits=3)

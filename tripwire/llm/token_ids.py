@@ -12,44 +12,83 @@ from tokenizers import Tokenizer
 from tripwire.session import ship_package
 
 #: The characters that Unicode counts as white space.
-SPACE = "\t-\r \x85\xa0  -     　"
-#: Pieces that word-splitting tokenizers never merge with each other: a word
-#: with the white space before it, up to white space or plain punctuation.
-PIECE = re.compile(rf"[{SPACE}]*[^\W_]+(?=[.,!?;:{SPACE}]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-
-REMEMBERED = 600_000
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Tokenizers never merge across white space that follows another character.
+PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+WHITE_RUN = re.compile(f"[{SPACE}][ \n]")
+#: The commonest kind of piece: Latin letters, perhaps with a stop after them.
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+STOPS = ".,!?;:"
+WORD = re.compile(f"([{LATIN}]+)([{STOPS}]?)")
+
+#: Words remembered in each of two generations, and the longest of them in characters.
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 40
 
 
-class Encoder:
+class Encoder(dict):
     """Encodes texts with a tokenizer that splits text into words first (all
-    byte-level and word-end BPE files do). Words repeat, so the ids of short
-    ones are remembered, up to a fixed number."""
+    byte-level and word-end BPE files do).
+
+    As a dictionary it holds the ids of words: each is encoded when it is first
+    met and forgotten when it has not been met for long. A key stands for the
+    word after a space, or after a line break if it begins with one. Plain
+    words go straight to the tokenizer's model, in the alphabet of its own
+    pre-tokenizer."""
 
     def __init__(self, tokenizer_json: str):
+        super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.lower_case = '"type":"Lowercase"' in "".join(tokenizer_json.split())
-        self.known: dict[str, bytes] = {}
+        self.alphabet = {}
+        for letter in [" ", *filter(re.compile(f"[{LATIN}]").match, map(chr, range(ord("A"), ord("ɏ") + 1)))]:
+            text = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+            self.alphabet[ord(letter)] = "".join(t for t, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        self.stops = {stop: self.whole(stop) for stop in STOPS}
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def __missing__(self, key: str) -> bytes:
+        ids = self.older.get(key)
+        if ids is None:
+            word = WORD.fullmatch(key)
+            if word is None:
+                ids = self.whole(key if key[:1] == "\n" else " " + key)
+            elif word[2]:
+                ids = self[word[1]] + self.stops[word[2]]
+            else:
+                tokens = self.model.tokenize((" " + key).translate(self.alphabet))
+                ids = np.array([t.id for t in tokens], self.dtype).tobytes()
+        if len(key) <= LONGEST_REMEMBERED:
+            self[key] = ids
+        return ids
+
+    def _piece(self, piece: str) -> bytes:
+        if piece[0] == "\n":
+            return self[piece]
+        return self[piece[1:]] if piece[0] == " " and piece[1:2] != "\n" else self.whole(piece)
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Per text its ids and `end_id`, as little-endian integers of `dtype`; a null text is empty."""
-        if self.lower_case:  # only A-Z here; the tokenizer sees to the rest
-            texts = [t and t.encode().lower().decode() for t in texts]
-        pieces = [PIECE.findall(t or "") for t in texts]
-        words = set().union(*pieces)
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, words
-        new = list(new)
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(encoded.ids, dtype=self.dtype).tobytes()
-        end = np.array([end_id], dtype=self.dtype).tobytes()
-        out = [b"".join([self.known[p] for p in text]) + end for text in pieces]
-        for piece in new:
-            if len(piece) > LONGEST_REMEMBERED:
-                del self.known[piece]
+        end, out = np.array([end_id], self.dtype).tobytes(), []
+        for text in texts:
+            text = text or ""
+            if self.lower_case:  # only A-Z here; the tokenizer sees to the rest
+                text = text.encode().lower().decode()
+            if WHITE_RUN.search(text):
+                ids = map(self._piece, PIECE.findall(text))
+            else:
+                first, *words = text.replace("\n", " \n").split(" ")
+                ids = [self.whole(first), *map(self.__getitem__, words)]
+            out.append(b"".join(ids) + end)
+            if len(self) > REMEMBERED:
+                self.older = dict(self)
+                self.clear()
         return out
 
 

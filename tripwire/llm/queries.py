@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import licences, lines, packing, ring, simhash, token_files
+from tripwire.llm import languages, licences, lines, packing, ring, simhash, token_files
 from tripwire.session import run_dir
 from tripwire.sources.tables import read_table
 
@@ -86,3 +86,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     the smallest doc_id of its group, whose members are linked by fingerprints
     that differ in three bits at most."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, max_bits=3)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document: doc_id, held_out, lang_pred
+    and score. The model learns from documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    model = languages.learn_languages(docs.where(~F.col("held_out")), tokenizer_file("piece_bpe_32k.model"))
+    found = languages.identify_languages(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import languages, licences, lines, packing, ring, simhash, token_files
+from tripwire.llm import languages, licences, lines, packing, ring, simhash, token_files, toxicity
 from tripwire.session import run_dir
 from tripwire.sources.tables import read_table
 
@@ -96,3 +96,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.learn_languages(docs.where(~F.col("held_out")), tokenizer_file("piece_bpe_32k.model"))
     found = languages.identify_languages(docs.select("doc_id", "held_out", "text"), model)
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document: doc_id, held_out, score and predicted.
+    The classifier learns from labelled documents that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import languages, licences, lines, packing, ring, simhash, token_files, toxicity
+from tripwire.llm import languages, leaks, licences, lines, packing, ring, simhash, token_files, toxicity
 from tripwire.session import run_dir
 from tripwire.sources.tables import read_table
 
@@ -106,3 +106,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     model = toxicity.learn_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, also with other values: doc_id,
+    item_id and windows."""
+    return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import languages, leaks, licences, lines, packing, ring, simhash, token_files, toxicity
+from tripwire.llm import languages, leaks, licences, lines, packing, ring, search, simhash, token_files, toxicity
 from tripwire.session import run_dir
 from tripwire.sources.tables import read_table
 
@@ -112,3 +112,10 @@ def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that documents hold, also with other values: doc_id,
     item_id and windows."""
     return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match every twentieth document best, itself
+    included, by its 32 most telling words: query, rank, doc_id and score."""
+    docs = read_table(spark, data_dir, "documents")
+    return search.search(docs, docs.where("doc_id % 20 = 0"), k=10, most_words=32)

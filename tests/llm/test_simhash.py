@@ -5,7 +5,7 @@ import xxhash
 
 from tests.conftest import data_dir
 from tripwire.llm.components import connected_components
-from tripwire.llm.simhash import close_pairs, fingerprint, near_duplicates
+from tripwire.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicates
 
 
 def plain_fingerprint(text):
@@ -74,3 +74,14 @@ def test_odd_rows(spark):
     assert got == sorted([(None, 3), (None, 3), (9, 4), (4, 4), (8, 4), (3, 3), (2, 1), (1, 1), (None, None)], key=repr)
     assert near_duplicates(df.limit(0)).count() == 0
     assert fingerprint("one") == fingerprint(" ONE ") != 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    rows = [(5, text, 1), (4, text + " w300", 2), (9, "quite another text", 3), (9, "quite another text", 3), (9, text, 4),
+            (2, None, 5), (1, "", 6), (None, "a text without key", 7)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, id int")
+    kept = drop_near_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted(r["id"] for r in kept.collect()) == [2, 3, 6, 7]
+    assert drop_near_duplicates(df.limit(0)).count() == 0

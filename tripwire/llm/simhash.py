@@ -113,3 +113,15 @@ def near_duplicates(df: DataFrame, shingle: int = 3, max_bits: int = 3, key: str
         "named-classes")
     return docs.join(named, "code").select(F.col("key").alias(key), F.lower(F.lpad(F.hex("code"), 16, "0"))
                                            .alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(df: DataFrame, shingle: int = 3, max_bits: int = 3, key: str = "doc_id",
+                         text: str = "text") -> DataFrame:
+    """`df` with one document of each group of near duplicates, the one with the
+    smallest `key` (nulls first, ties by a hash of the text). All columns are
+    kept; of repeated rows one stays, and so does one of all texts without words."""
+    own = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")).alias("id")
+    docs = df.select(own, F.struct(*df.columns).alias("doc"))
+    groups = near_duplicates(df.select(own, F.col(text).alias("text")), shingle, max_bits, "id", "text")
+    first = groups.select(F.col("component_id").alias("first")).distinct()
+    return (docs.join(first, F.col("id").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["id"]).select("doc.*"))

@@ -85,8 +85,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, item_key: str, text: str) -> D
     found = written(windows.join(known, "hash").select("id", "item", (F.col("pos") - F.col("at")).alias("shift"), "pos",
                                                        "slots", "needed"), "benchmark-matches")
     copy = ["id", "item", "shift"]
-    filled = found.where(F.size("slots") > 0).groupBy("id").agg(F.collect_list(F.struct("item", "shift", "pos", "slots")).alias("found"))
-    values = filled.withColumnRenamed("id", "own").join(docs.dropDuplicates(["id"]), F.col("own").eqNullSafe(F.col("id")))
+    # Written on its own, so that Spark knows how few texts must be read again for their values.
+    filled = written(found.where(F.size("slots") > 0).groupBy(F.col("id").alias("own")).agg(
+        F.collect_list(F.struct("item", "shift", "pos", "slots")).alias("found")), "benchmark-slots")
+    values = filled.join(docs, F.col("own").eqNullSafe(F.col("id")))
     values = (values.select("id", "found", words_of(typed_text(F.col("text"))).alias("values"))
               .select("id", "values", F.inline("found"))
               .select(*copy, "values", "pos", F.explode("slots").alias("slot"))

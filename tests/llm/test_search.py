@@ -22,7 +22,7 @@ def brute_force(docs, queries, k):
                 if counts[word]:
                     idf = math.log(1 + (len(docs) - held[word] + 0.5) / (held[word] + 0.5))
                     norm = search.K1 * (1 - search.B + search.B * len(own) / mean)
-                    score += times * idf * counts[word] * (search.K1 + 1) / (counts[word] + norm)
+                    score += times * (search.K3 + 1) / (times + search.K3) * idf * counts[word] * (search.K1 + 1) / (counts[word] + norm)
             if score:
                 scores.append((-round(score, 9), doc))
         if scores:
@@ -58,3 +58,4 @@ def test_leading_words(spark):
     docs = spark.createDataFrame([(1, "a a b"), (2, "a c"), (3, "c d"), (4, "a d d")], "doc_id long, text string")
     query = spark.createDataFrame([(9, "a b")], "doc_id long, text string")
     assert [r["doc_id"] for r in search.search(docs, query, most_words=1).collect()] == [1]
+    assert [r["doc_id"] for r in search.search(docs, query, most_words=1, fewest_docs=2).collect()] == [1, 2, 4]

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ SHARD_WORDS = 8 << 20
 #: Documents per block of postings, and blocks that are scored to get a first threshold.
 BLOCK, FIRST_BLOCKS = 64, 16
 K1, B = 1.2, 0.75
+#: Dampens repeated words of a query.
+K3 = 7.0
 
 
 def word_hashes(text: Column) -> Column:
@@ -31,6 +34,13 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
 
 
+def split_by(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with the same number in `column`."""
+    cuts = np.flatnonzero(np.diff(batch[column].to_numpy())) + 1
+    for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 class BlockMaxIndex:
     """An inverted index over documents given as arrays of word hashes."""
 
@@ -62,11 +72,19 @@ class BlockMaxIndex:
         docs, place = np.unique(self.docs[postings], return_inverse=True)
         return docs, np.bincount(place, self.scores[postings] * np.repeat(weights, sizes), len(docs))
 
-    def best(self, words: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` documents with the highest scores above zero, ties in document order, and their scores."""
-        at = np.minimum(np.searchsorted(self.words, words), max(0, len(self.words) - 1))
-        known = np.flatnonzero(self.words[at] == words) if len(self.words) else at[:0]
-        first, sizes = self.word_entries[at[known]], np.diff(self.word_entries)[at[known]]
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """The index's numbers of `words`; -1 for unknown ones."""
+        if not len(self.words):
+            return np.full(len(words), -1)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, at, -1)
+
+    def best(self, numbers: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The `k` documents with the highest scores above zero for words given
+        by their numbers, ties in document order, and their scores."""
+        known = numbers >= 0
+        numbers = numbers[known]
+        first, sizes = self.word_entries[numbers], self.word_entries[numbers + 1] - self.word_entries[numbers]
         ends = np.cumsum(sizes)
         entries = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)
         weights = np.repeat(weights[known], sizes)
@@ -85,27 +103,28 @@ class BlockMaxIndex:
         return docs[top], scores[top]
 
 
-def weighted_queries(queries: DataFrame, docs: DataFrame, documents: int, most_words: int | None) -> DataFrame:
+def weighted_queries(queries: DataFrame, docs: DataFrame, documents: int, most_words: int | None,
+                     fewest_docs: int) -> DataFrame:
     """`query`, `words` and `weights` for the rows `query`, `text` of `queries`:
-    how often a word is in the query times its inverse document frequency."""
+    how often a word is in the query, dampened, times its inverse document frequency."""
     held = docs.select(F.explode(F.array_distinct(word_hashes(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("docs"))
     asked = queries.select("query", F.explode(word_hashes(F.col("text"))).alias("word")).groupBy("query", "word").agg(F.count("*").alias("times"))
-    weight = F.col("times") * F.log1p((documents - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
+    weight = F.col("times") * (K3 + 1) / (F.col("times") + K3) * F.log1p((documents - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
     words = F.sort_array(F.collect_list(F.struct(weight.alias("weight"), "word")), asc=False).alias("words")
-    found = asked.join(held, "word").groupBy("query").agg(words)
+    found = asked.join(held.where(F.col("docs") >= fewest_docs), "word").groupBy("query").agg(words)
     if most_words:
         found = found.withColumn("words", F.slice("words", 1, most_words))
     return found.select("query", F.col("words.word").alias("words"), F.col("words.weight").alias("weights"))
 
 
 def search(df: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id", text: str = "text",
-           most_words: int | None = None) -> DataFrame:
+           most_words: int | None = None, fewest_docs: int = 1) -> DataFrame:
     """The `k` rows of `df` that match each row of `queries` best: `query` (its
     key), `rank` from 1, `key` and `score`.
 
     Both tables hold `key` and `text`. Queries ask for all their words, or for
-    the `most_words` with the highest weight, which suits whole documents as
-    queries. Only rows that share a word with the query match. Ties are ranked
+    the `most_words` with the highest weight that `fewest_docs` documents hold,
+    which suits whole documents as queries. Only rows that share a word with the query match. Ties are ranked
     by key, nulls first. Repeated rows of `df` match each for itself; repeated
     queries are asked once. Null and empty texts neither match nor ask."""
     spark = df.sparkSession
@@ -115,7 +134,7 @@ def search(df: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id",
     shards = math.ceil((totals["words"] or 1) / SHARD_WORDS)
     mean_length = max(1.0, (totals["words"] or 0) / max(1, totals["docs"]))
     query = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")).alias("query")
-    asked = weighted_queries(queries.select(query, F.col(text).alias("text")).dropDuplicates(["query"]), docs, totals["docs"], most_words)
+    asked = weighted_queries(queries.select(query, F.col(text).alias("text")).dropDuplicates(["query"]), docs, totals["docs"], most_words, fewest_docs)
 
     # A task gets a shard's documents in the order of their keys, then the queries one after another.
     shard = F.pmod(F.xxhash64("key", "text"), F.lit(shards)).alias("shard")
@@ -128,27 +147,29 @@ def search(df: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id",
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, index, keys, texts = None, None, [], []
-        for batch in batches:
-            own, words = batch.column(1), batch.column(3)
-            values, ends = words.values.to_numpy(), words.offsets.to_numpy()
-            weights, weight_ends = batch.column(4).values.to_numpy(), batch.column(4).offsets.to_numpy()
-            asking, hits, places, scores = batch.column(2).is_valid().to_numpy(zero_copy_only=False), [], [], []
-            for row, number in enumerate(batch.column(0).to_pylist()):
-                text = values[ends[row]:ends[row + 1]]
-                if number != current:
-                    current, index, keys, texts = number, None, [], []
-                if not asking[row]:
-                    keys.append(own[row])
-                    texts.append(text.copy())
+        for whole in batches:
+            for part in split_by(whole, "shard"):
+                if part["shard"][0] != current:
+                    current, index, keys, texts = part["shard"][0], None, [], []
+                asking = part["query"].is_valid()
+                docs, asked = part.filter(pc.invert(asking)), part.filter(asking)
+                keys += docs["key"]
+                texts += [own.values.to_numpy() for own in docs["words"]]
+                if not asked.num_rows:
                     continue
                 if index is None:
                     index, texts = BlockMaxIndex(texts, mean_length), []
-                docs, found = index.best(text, weights[weight_ends[row]:weight_ends[row + 1]], k)
-                places += [row] * len(docs)
-                hits += [keys[doc].as_py() for doc in docs]
-                scores += found.tolist()
-            yield pa.record_batch([batch.column(2).take(pa.array(places, pa.int64())), pa.array(hits, own.type),
-                                   pa.array(scores, pa.float64())], names=["query", "hit", "score"])
+                ends = np.append(0, np.cumsum(pc.list_value_length(asked["words"])))
+                numbers, weights = index.numbers(asked["words"].flatten().to_numpy()), asked["weights"].flatten().to_numpy()
+                places, hits, scores = [], [], []
+                for row in np.unique(np.searchsorted(ends, np.flatnonzero(numbers >= 0), side="right") - 1):
+                    own = slice(ends[row], ends[row + 1])
+                    docs, found = index.best(numbers[own], weights[own], k)
+                    places += [row] * len(docs)
+                    hits += [keys[doc].as_py() for doc in docs]
+                    scores += found.tolist()
+                yield pa.record_batch([asked["query"].take(pa.array(places, pa.int64())), pa.array(hits, asked["key"].type),
+                                       pa.array(scores, pa.float64())], names=["query", "hit", "score"])
 
     found = stream.mapInArrow(answer, f"query {query_type.simpleString()}, hit {kind}, score double")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "hit")

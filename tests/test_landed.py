@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, data_dir
+from tripwire.operators import cleaning
 from tripwire.plans import landed
+from tripwire.sources import outputs
 
 CASES = [
     (landed.read_raw_landed_csv, landed.READ_RAW_LANDED_CSV_SQL),
@@ -28,7 +30,8 @@ def test_matches_duckdb(spark, folder, job, sql):
 def test_clean_writes_quarantine_and_cases(spark, scratch_dir):
     out = os.path.join(scratch_dir, "clean")
     cases = landed.clean_landed_csv(spark, data_dir("sf0.01"), output_dir=out)
-    quarantine = spark.read.option("header", True).csv(os.path.join(out, "quarantine"))
+    out = os.path.join(out, *os.listdir(out))
+    quarantine = spark.read.options(**outputs.KEEP_TEXT, multiLine=True).csv(os.path.join(out, "quarantine"))
     assert cases.count() > 0
     assert set(r["reason"] for r in quarantine.select("reason").distinct().collect()) <= {"width", "number", "class"}
     assert quarantine.count() > 0
@@ -44,3 +47,16 @@ def test_drop_position_law(spark):
     lines = spark.read.parquet(f"{folder}/landed_lines.parquet")
     files = lines.groupBy("file_name").count().where("count >= 2").count()
     assert landed.drop_record_at_position(spark, folder).count() == lines.count() - files
+
+
+def test_second_run_replaces_the_first(spark, scratch_dir):
+    first = landed.clean_landed_csv(spark, data_dir("odd"), scratch_dir).count()
+    assert landed.clean_landed_csv(spark, data_dir("odd"), scratch_dir).count() == first
+    assert len(os.listdir(scratch_dir)) == 2
+
+
+def test_text_after_a_closing_quote_breaks_the_rules(spark):
+    lines = ['"x,y"\r', '"x,y"', 'a,"b"\n', '"a ""b"""']
+    df = spark.createDataFrame([(v,) for v in lines], "line string")
+    cells = [r[0] for r in df.select(cleaning.parse_csv_line("line")).collect()]
+    assert cells == [['"x,y"\r'], ["x,y"], ['a,"b"\n'], ['a "b"']]

@@ -1,5 +1,7 @@
 """Routing jobs against DuckDB, plus the thresholds' edge cases."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +64,18 @@ def test_sample_predictions_are_real_rows(spark):
     assert got.where(F.col("predicted") != (F.col("score") > 0.5).cast("int")).count() == 0
     again = jobs.sample_predictions(spark, folder).repartition(3)
     assert sorted(got.collect()) == sorted(again.collect())
+
+
+def test_identical_rows_are_drawn_each_for_itself(spark):
+    rows = spark.createDataFrame([("m", i // 2) for i in range(400)], "model string, id int")
+    found = [r["id"] for r in routing.sample_rows(rows, ["model"], ["model", "id"], 20, 1).collect()]
+    assert len(found) == 20 and len(set(found)) > 15
+
+
+def test_report_counts_only_scores_with_a_case(spark):
+    folder = data_dir("odd")
+    published = jobs.lstm_detect_publish(spark, folder)
+    report = published.inputFiles()[0].split("/topics/")[0] + "/anomaly_rate"
+    rates = {r["model"]: int(r["anomalies"]) for r in spark.read.option("header", True).csv(report).collect()}
+    sent = {r["model"]: r["count"] for r in published.where("topic = 'anomalies'").groupBy("model").count().collect()}
+    assert rates == sent

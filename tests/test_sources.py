@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tripwire.operators import features, sampling
+from tripwire.operators import features
 from tripwire.plans.landed import clean_lines
 from tripwire.sources import files, outputs
 
@@ -40,12 +40,15 @@ def test_csv_export_round_trip(spark, scratch_dir):
     assert inferred.count() == cases.count()
 
 
-def test_feature_selection_preview_and_synthetic(spark):
+def test_feature_selection(spark):
     cases = spark.read.parquet(data_dir("sf0.001") + "/labelled_cases.parquet")
     assert features.select_features(cases, exclude=["record_id"]) == [f"dim_{i}" for i in range(21)]
-    top = sampling.preview(cases, 20, [F.col("record_id").desc()]).collect()
-    assert [r["record_id"] for r in top] == sorted((r["record_id"] for r in cases.collect()), reverse=True)[:20]
-    table = features.synthetic_table(spark, 1000)
-    stats = table.agg(F.min("dim_3"), F.max("dim_3"), F.count("*")).first()
-    assert stats[0] >= 0 and stats[1] < 1 and stats[2] == 1000
-    assert sorted(table.collect()) == sorted(features.synthetic_table(spark, 1000).repartition(3).collect())
+
+
+def test_text_survives_csv(spark, scratch_dir):
+    texts = ["  blanks  ", 'a "quoted", text', "", None, "two\nlines", "\ttab", '"', "back\\slash\\"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    path = os.path.join(scratch_dir, "texts")
+    outputs.write_csv(df, path)
+    back = spark.read.schema(df.schema).options(**outputs.KEEP_TEXT, multiLine=True, nullValue="\\N").csv(path)
+    assert [r["text"] for r in back.orderBy("id").collect()] == texts

@@ -2,12 +2,13 @@
 from a checkpoint neither lose nor repeat records."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, data_dir
-from tripwire.sources import streams
+from tripwire.sources import outputs, streams
 from tripwire.streaming import feed as feed_streams
 from tripwire.streaming import scores as score_streams
 
@@ -66,10 +67,10 @@ def test_land_restart_loses_and_repeats_nothing(spark, scratch_dir):
                 .select("partition", "offset").distinct().count())
     assert landed.count() == expected
     assert landed.select("partition", "offset").distinct().count() == expected
-    files = spark.read.option("header", True).option("multiLine", True).csv(os.path.join(out, "files"))
+    files = spark.read.options(**outputs.KEEP_TEXT, multiLine=True, nullValue=feed_streams.NULL_PAYLOAD).csv(
+        os.path.join(out, "files"))
     assert files.columns == ["value", "batch"]
-    # A null payload lands as an empty line, which a CSV reader skips.
-    assert files.count() == landed.where("value is not null").count()
+    assert Counter(r["value"] for r in files.collect()) == Counter(r["value"] for r in landed.collect())
 
 
 def test_rate_restart_does_not_double_count(spark, scratch_dir):

@@ -37,6 +37,15 @@ def test_score_tree_laws(spark, cases):
     assert nulls.where("prediction IS NOT NULL OR probability IS NOT NULL").count() == 0
 
 
+def test_scores_with_a_tree_of_another_session(spark, cases, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "tree")
+    trees.fit_tree(cases, FEATURES).save(path)
+    monkeypatch.setattr(tree, "_MODELS", {})
+    monkeypatch.setattr(tree, "fit_tree", None)
+    assert tree.score_tree(spark, data_dir("sf0.01"), path).count() == spark.read.parquet(
+        data_dir("sf0.01") + "/labelled_cases.parquet").count()
+
+
 def test_save_load_and_stream_give_same_scores(spark, cases, scratch_dir):
     model = trees.fit_tree(cases, FEATURES)
     path = os.path.join(scratch_dir, "model")

@@ -29,7 +29,7 @@ _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 # quotes or commas.
 _CELL_AFTER_COMMA = rf',({_QUOTED_CELL}|[^",]*+)'
 # A quoted cell that spans from a separating comma to the next comma or the end.
-_WHOLE_QUOTED_CELL = rf',{_QUOTED_CELL}(?=,|$)'
+_WHOLE_QUOTED_CELL = rf',{_QUOTED_CELL}(?=,|\z)'
 
 
 def topic_records(feed: DataFrame, topic: str = FEED_TOPIC) -> DataFrame:
@@ -199,6 +199,6 @@ def parse_csv_line(line: Column | str) -> Column:
     valid = ~F.regexp_replace(framed, _WHOLE_QUOTED_CELL, ",").contains('"')
     raw = F.regexp_extract_all(framed, F.lit(_CELL_AFTER_COMMA), 1)
     unquoted = F.transform(raw, lambda c: F.when(
-        c.startswith('"'), F.replace(F.regexp_replace(c, r'(?s)^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))
+        c.startswith('"'), F.replace(F.regexp_replace(c, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
     ).otherwise(c))
     return F.when(t.isNull(), F.lit(None)).when(valid, unquoted).otherwise(F.array(t))

@@ -221,9 +221,3 @@ def roc_auc_approx(df: DataFrame, by: Sequence[str] = ("model",), label: str = "
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg"),
     )
     return auc_from_score_counts(hist, by, "_b")
-
-
-def anomaly_share(df: DataFrame, by: Sequence[str] = ("model",), score: str = "score",
-                  threshold: float = HIGH_THRESHOLD) -> DataFrame:
-    """Share of rows whose score is above `threshold`."""
-    return df.groupBy(*by).agg(F.avg((F.col(score) > threshold).cast("double")).alias("anomaly_share"))

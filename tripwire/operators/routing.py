@@ -70,7 +70,10 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n:
 
 def sample_rows(df: DataFrame, by: Sequence[str], keys: Sequence[str], n: int, seed: int) -> DataFrame:
     """`n` rows per group drawn uniformly without replacement by a keyed draw
-    over the row's own values, so the sample does not depend on partitioning."""
-    draw = uniform(seed, "sample", *keys)
-    return top_per_group(df.withColumn("_draw", draw), by, [F.col("_draw"), *[F.col(k) for k in keys]], n,
-                         rank="_rank").drop("_draw", "_rank")
+    over the row's own values, so the sample does not depend on partitioning.
+    Identical rows are numbered and drawn each for itself."""
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    draw = uniform(seed, "sample", *keys, "_copy")
+    return top_per_group(copies.withColumn("_draw", draw), by, [F.col("_draw"), *[F.col(k) for k in keys]], n,
+                         rank="_rank").drop("_draw", "_rank", "_copies", "_copy")

@@ -16,13 +16,6 @@ from tripwire.functions.draws import uniform
 from tripwire.operators.ordering import values_at_positions
 
 
-def preview(df: DataFrame, n: int = 20, order_by: list | None = None) -> DataFrame:
-    """The first `n` rows in the given order (a distributed top-n: each task
-    keeps its own first n before they are merged)."""
-    ordered = df.orderBy(*order_by) if order_by else df
-    return ordered.limit(n)
-
-
 def random_split(df: DataFrame, id_col: str = "record_id", train_fraction: float = 0.8, seed: int = 1234,
                  out: str = "split") -> DataFrame:
     """`train` with probability `train_fraction`, else `test`, by a keyed draw."""

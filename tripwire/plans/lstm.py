@@ -90,7 +90,11 @@ def trained_dir(spark: SparkSession, data_dir: str) -> str:
     return _TRAINED[key]
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> lstm.LstmModel:
+def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> lstm.LstmModel:
+    """The network in `model_dir`, where an earlier session saved it, or else
+    the one that this session trains for the input."""
+    if model_dir:
+        return lstm.load_model(spark, model_dir)
     return lstm.load_model(spark, os.path.join(trained_dir(spark, data_dir), "model"))
 
 
@@ -115,10 +119,10 @@ def fit_lstm(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                                  "layer string, units int, parameters bigint")
 
 
-def score_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_lstm(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every case scored with the saved network and scaler (never refitted);
     the scored table is written as CSV with a header and read back."""
-    model = saved_model(spark, data_dir)
+    model = saved_model(spark, data_dir, model_dir)
     out = run_dir(spark, "score_lstm")
     scored = labelled_cases(spark, data_dir).select("record_id", lstm.score_column(spark, model).alias("predictions"))
     outputs.write_csv(scored, os.path.join(out, "scores"))
@@ -126,7 +130,8 @@ def score_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
         os.path.join(out, "scores"))
 
 
-def detect_landed_batch(spark: SparkSession, data_dir: str, servers: str | None = None) -> DataFrame:
+def detect_landed_batch(spark: SparkSession, data_dir: str, servers: str | None = None,
+                        model_dir: str | None = None) -> DataFrame:
     """Clean landed lines, score accepted cases once with the saved network
     and scaler, and route them by the 0.8 and 0.2 thresholds. Writes the
     quarantine, the scored table as CSV, the routed row messages per topic
@@ -135,7 +140,7 @@ def detect_landed_batch(spark: SparkSession, data_dir: str, servers: str | None
     from tripwire.plans.landed import clean_lines
     from tripwire.sources.tables import landed_lines
 
-    model = saved_model(spark, data_dir)
+    model = saved_model(spark, data_dir, model_dir)
     out = run_dir(spark, "detect_landed_batch")
     accepted, rejected = clean_lines(landed_lines(spark, data_dir))
     outputs.write_csv(rejected, os.path.join(out, "quarantine"))

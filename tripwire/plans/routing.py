@@ -71,13 +71,15 @@ def routed_row_messages(scores: DataFrame, cases: DataFrame) -> DataFrame:
 
 def lstm_detect_publish(spark: SparkSession, data_dir: str, servers: str | None = None) -> DataFrame:
     """Route scored cases, publish each routed case as a row message to its
-    topic, and write the per-model anomaly rate beside the messages.
+    topic, and write the per-model anomaly rate of the scored cases beside the
+    messages. Scores without a case count in neither.
 
     Without Kafka servers the topics are Parquet folders in a run folder under
     the session's shared folder; the result is read back from there.
     """
-    scores = model_scores(spark, data_dir)
-    messages = routed_row_messages(scores, labelled_cases(spark, data_dir))
+    cases = labelled_cases(spark, data_dir)
+    scores = model_scores(spark, data_dir).join(cases.select("record_id"), "record_id", "left_semi")
+    messages = routed_row_messages(scores, cases)
     out = run_dir(spark, "lstm_detect_publish")
     topics = os.path.join(out, "topics")
     outputs.publish(messages, servers=servers, path=topics, extra=("record_id", "model", "score"))

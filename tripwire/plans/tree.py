@@ -102,12 +102,13 @@ def trained_model_dir(spark: SparkSession, data_dir: str) -> str:
     return _MODELS[key]
 
 
-def score_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every case scored by the fitted tree: predicted class and probability of class 1."""
+def score_tree(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every case scored by the tree saved in `model_dir`, or else by the one
+    fitted in this session: predicted class and probability of class 1."""
     key = _key(spark, data_dir, "fit")
-    if key not in _MODELS:
+    if not model_dir and key not in _MODELS:
         fit_tree(spark, data_dir)
-    model = PipelineModel.load(_MODELS[key])
+    model = PipelineModel.load(model_dir or _MODELS[key])
     return trees.score_tree(model, labelled_cases(spark, data_dir), FEATURES)
 
 

@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 
+#: Keeps text as it is: blanks at its ends, line breaks and quotes, the latter doubled.
+KEEP_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def new_version(output_dir: str) -> str:
+    """A folder below `output_dir` for one run. Names sort by time, and the
+    last one holds the current output, so a new run replaces earlier output
+    for readers without removing any file."""
+    return os.path.join(output_dir, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write CSV with a header to a new folder (an existing one is an error:
     jobs write into folders made for their own run). `single_file`
-    coalesces to one task and is meant only for small exports."""
+    coalesces to one task and is meant only for small exports. Text reads back
+    unchanged with the same options, `multiLine`, and a `nullValue` other than
+    the empty text: nulls are empty cells, and empty texts are quoted ones."""
     out = df.coalesce(1) if single_file else df
-    out.write.option("header", True).csv(path)
+    out.write.options(**KEEP_TEXT).csv(path)
 
 
 def publish(df: DataFrame, value: str = "value", topic: str = "topic", key: str | None = None,

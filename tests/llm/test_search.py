@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from tripwire.llm import search
+from tripwire.llm.queries import related_documents
 
 
 def brute_force(docs, queries, k):
@@ -59,3 +60,15 @@ def test_leading_words(spark):
     query = spark.createDataFrame([(9, "a b")], "doc_id long, text string")
     assert [r["doc_id"] for r in search.search(docs, query, most_words=1).collect()] == [1]
     assert [r["doc_id"] for r in search.search(docs, query, most_words=1, fewest_docs=2).collect()] == [1, 2, 4]
+
+
+def test_related_documents_ask_with_whole_texts(spark, scratch_dir):
+    draw = random.Random(3)
+    docs = [(i, " ".join(f"w{draw.randint(1, 300)}" for _ in range(120))) for i in range(1, 80)]
+    docs.append((0, "words that nobody else has"))
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {}
+    for r in related_documents(spark, scratch_dir).orderBy("query", "rank").collect():
+        found.setdefault(r["query"], []).append((-round(r["score"], 9), r["doc_id"]))
+    assert found == brute_force(docs, [d for d in docs if d[0] % 20 == 0], 10)
+    assert [doc for _, doc in found[0]] == [0]

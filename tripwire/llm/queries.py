@@ -115,8 +115,7 @@ def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten documents that match every twentieth document best, itself
-    included, by its 32 most telling words that other documents hold too: query,
-    rank, doc_id and score."""
+    """The ten documents that match the whole text of every twentieth document
+    best, itself included: query, rank, doc_id and score."""
     docs = read_table(spark, data_dir, "documents")
-    return search.search(docs, docs.where("doc_id % 20 = 0"), k=10, most_words=32, fewest_docs=2)
+    return search.search(docs, docs.where("doc_id % 20 = 0"), k=10)

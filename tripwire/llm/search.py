@@ -69,8 +69,13 @@ class BlockMaxIndex:
         sizes = self.entries[entries + 1] - self.entries[entries]
         ends = np.cumsum(sizes)
         postings = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.entries[entries] - ends + sizes, sizes)
-        docs, place = np.unique(self.docs[postings], return_inverse=True)
-        return docs, np.bincount(place, self.scores[postings] * np.repeat(weights, sizes), len(docs))
+        found, scores = self.docs[postings], self.scores[postings] * np.repeat(weights, sizes)
+        if len(postings) > self.count // 16:  # long queries meet most documents: sums for all cost less than sorting
+            sums = np.bincount(found, scores, self.count)
+            docs = np.flatnonzero(sums)
+            return docs, sums[docs]
+        docs, place = np.unique(found, return_inverse=True)
+        return docs, np.bincount(place, scores, len(docs))
 
     def numbers(self, words: np.ndarray) -> np.ndarray:
         """The index's numbers of `words`; -1 for unknown ones."""

@@ -4,11 +4,12 @@ Numbers, names and units in benchmark items and documents are replaced by
 placeholders of their type, so that a question asked again with other values
 still has the same template. Windows of eight template words are joined on
 their hash. Where windows meet, the values behind the placeholders must agree:
-each value of the item stands for one value of the document throughout."""
+each value of the item stands for one value of the document throughout. Short
+items, and those that are hardly more than values, are also matched as written."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwire.llm.lines import let
@@ -48,57 +49,109 @@ def template_of(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"([#@~])[\p{L}\p{N}]+", "$1"))
 
 
-def window_hashes(words: Column) -> Column:
-    """The hash of every window of a template's words. Fewer words are one window; none have none."""
-    return let(words, lambda own: F.when(F.size(own) > 0, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(own) - WINDOW + 1, F.lit(1))),
-        lambda at: F.xxhash64(F.slice(own, at, WINDOW)))))
-
-
-def item_windows(benchmark: DataFrame, key: str, text: str) -> DataFrame:
-    """The telling windows of all items: `hash`, `item`, the window's place `at`,
-    the `slots` in it (place and value), and how many windows `needed` to match.
-
-    A window that several items hold belongs to the first of them, so items
-    with a common preamble do not multiply matches."""
-    items = benchmark.select(F.col(key).alias("item"), typed_text(F.col(text)).alias("typed"))
-    items = items.select("item", words_of(F.col("typed")).alias("values"), words_of(template_of(F.col("typed"))).alias("words"))
-    windows = items.select("item", "values", "words", F.posexplode(window_hashes(F.col("words"))).alias("at", "hash"))
-    of_window = F.slice("words", F.col("at") + 1, WINDOW)
-    plain = F.size(F.filter(of_window, lambda w: ~w.isin("#", "@", "~")))
-    slots = F.filter(F.transform(F.slice("values", F.col("at") + 1, WINDOW), lambda value, i: F.struct(
-        i.alias("place"), value.alias("value"))), lambda slot: slot["value"].rlike("^[#@~]"))
-    first = F.min(F.struct("item", "at", slots.alias("slots"))).alias("first")
-    windows = windows.where(plain >= F.least(F.lit(PLAIN), F.size("words"))).groupBy("hash").agg(first)
-    windows = windows.select("hash", "first.*")
-    needed = windows.groupBy("item").agg(F.least(F.count("*"), F.lit(MATCHED)).alias("needed"))
-    return windows.join(needed, windows["item"].eqNullSafe(needed["item"])).drop(needed["item"])
-
-
-def _leaks(docs: DataFrame, benchmark: DataFrame, item_key: str, text: str) -> DataFrame:
-    """`id`, `item` and `windows` for the documents `id`, `text` of `docs` that leak an item."""
-    known = written(item_windows(benchmark, item_key, text), "benchmark-windows")
+def written_words(text: Column) -> Column:
+    """The words of a text as they are written, but for their case."""
+    return words_of(F.lower(F.translate(text, "#@~", "   ")))
+
+
+def window_hashes(words: Column, size: int) -> Column:
+    """The hash of every window of `size` words. Fewer words have none."""
+    return let(words, lambda own: F.when(F.size(own) >= size, F.transform(
+        F.sequence(F.lit(1), F.size(own) - size + 1), lambda at: F.xxhash64(F.slice(own, at, size)))))
+
+
+def item_windows(benchmark: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """What to look for in documents, and the items that it stands for.
+
+    Items with the same template are one `family`. The first table holds the
+    families' telling windows: `hash`, `size` in words, `family`, the window's
+    place `at`, how many windows are `needed` to match, and whether there are
+    slots (`slotted`). The second has each `item` with its `family` and
+    `pattern`: for every place with a slot, the first place with the same value.
+
+    The first word of an item may be a name or not, so items that differ only
+    there are one family. A window that several families hold belongs to the
+    first of them, so items with a common preamble do not multiply matches; a
+    family that would be left without any keeps all of its own and needs them
+    all. Items that their template may miss, because it is short or has no
+    telling window, are also looked for as they are written (`literal`)."""
+    items = benchmark.select(F.col(key).alias("item"), F.col(text).alias("text"), typed_text(F.col(text)).alias("typed"))
+    items = items.select("item", written_words(F.col("text")).alias("written"), words_of(F.col("typed")).alias("values"),
+                         words_of(template_of(F.col("typed"))).alias("words")).where(F.size("written") > 0)
+    size, long = F.least(F.size("words"), F.lit(WINDOW)), F.size("words") > WINDOW
+    pattern = F.transform("values", lambda v: F.when(v.rlike("^[#@~]"), F.array_position(F.col("values"), v)).otherwise(0))
+    family = F.xxhash64(F.when(long, F.slice("words", 2, F.size("words"))).otherwise(F.col("words")), F.size("words"))
+    items = written(items.select("item", "written", "words", size.alias("size"), pattern.alias("pattern"),
+                                 family.alias("family")), "benchmark-items")
+    windows = items.select("item", "family", "size", "words", F.exists("pattern", lambda p: p > 0).alias("slotted"),
+                           F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))).alias("at"))
+    own_words = F.slice("words", F.col("at") + 1, F.col("size"))
+    plain = F.size(F.filter(own_words, lambda w: ~w.isin("#", "@", "~")))
+    windows = (windows.where(plain >= F.least(F.lit(PLAIN), F.size("words")))
+               .groupBy(F.xxhash64(own_words).alias("hash"), "size", "family")
+               .agg(F.min("item").alias("first"), F.min("at").alias("at"), F.max("slotted").alias("slotted")))
+    place = F.struct("first", "family")
+    windows = windows.withColumn("own", place.eqNullSafe(F.min(place).over(Window.partitionBy("hash"))))
+    windows = windows.withColumn("owning", F.max("own").over(Window.partitionBy("family"))).where(F.col("own") | ~F.col("owning"))
+    places = F.count_distinct("at")
+    needed = windows.groupBy("family").agg(
+        F.when(F.max("owning"), F.least(places, F.lit(MATCHED))).otherwise(places).alias("needed"),
+        F.count_distinct(F.when(F.col("at") > 0, F.col("at"))).alias("after_first"))
+    columns = ["hash", "size", "family", "at", "needed", "slotted"]
+    sure = needed.where("after_first >= needed").select("family")
+    whole = items.join(sure, "family", "left_anti").select(
+        "item", F.xxhash64("written").alias("hash"), F.size("written").alias("size"),
+        F.xxhash64(F.lit("literal"), "written").alias("family"))
+    literal = whole.select("hash", "size", "family", F.lit(0).alias("at"), F.lit(1).cast("long").alias("needed"),
+                           F.lit(False).alias("slotted")).distinct()
+    known = windows.join(needed, "family").select(*columns, F.lit(False).alias("literal")).unionByName(
+        literal.withColumn("literal", F.lit(True)))
+    forms = items.select("item", "family", "pattern").unionByName(
+        whole.select("item", "family", F.array().cast(items.schema["pattern"].dataType).alias("pattern")))
+    return known, forms
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, item_key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """`id`, `family`, `pattern` and `windows` for the documents `id`, `text` of
+    `docs` that hold an item, and the items with their `family` and `pattern`."""
+    known, forms = item_windows(benchmark, item_key, text)
+    known, forms = written(known, "benchmark-windows"), written(forms, "benchmark-forms")
+    # Most items are longer than a window, so there are few sizes besides it.
+    sizes = sorted({(r["literal"], r["size"]) for r in known.select("literal", "size").distinct().collect()} | {(False, WINDOW)})
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
-    windows = docs.select("id", F.posexplode(window_hashes(words_of(template_of(typed_text(F.col("text")))))).alias("pos", "hash"))
+
+    def hashes(words: Column, literal: bool) -> Column:
+        return let(words, lambda own: F.array(*[
+            F.struct(F.lit(literal).alias("literal"), F.lit(size).alias("size"), window_hashes(own, size).alias("hashes"))
+            for kind, size in sizes if kind == literal]))
+
+    lists = hashes(words_of(template_of(typed_text(F.col("text")))), False)
+    if any(literal for literal, _ in sizes):
+        lists = F.concat(lists, hashes(written_words(F.col("text")), True))
+    windows = docs.select("id", F.inline(lists)).select("id", "literal", "size", F.posexplode("hashes").alias("pos", "hash"))
     # One copy of an item in a document keeps its distance from the item's own places.
-    found = written(windows.join(known, "hash").select("id", "item", (F.col("pos") - F.col("at")).alias("shift"), "pos",
-                                                       "slots", "needed"), "benchmark-matches")
-    copy = ["id", "item", "shift"]
+    found = windows.join(known, ["hash", "literal", "size"]).select(
+        "id", "family", (F.col("pos") - F.col("at")).alias("shift"), "at", "needed", "slotted")
+    copies = written(found.groupBy("id", "family", "shift").agg(
+        F.count("*").alias("windows"), F.first("needed").alias("needed"), F.max("slotted").alias("slotted"),
+        F.collect_list("at").alias("places")).where("windows >= needed"), "benchmark-matches")
     # Written on its own, so that Spark knows how few texts must be read again for their values.
-    filled = written(found.where(F.size("slots") > 0).groupBy(F.col("id").alias("own")).agg(
-        F.collect_list(F.struct("item", "shift", "pos", "slots")).alias("found")), "benchmark-slots")
+    filled = written(copies.where("slotted").groupBy(F.col("id").alias("own")).agg(
+        F.collect_list(F.struct("family", "shift", "windows", "places")).alias("found")), "benchmark-slots")
     values = filled.join(docs, F.col("own").eqNullSafe(F.col("id")))
+    covered = F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + WINDOW - 1))))
+    given = F.transform(covered, lambda at: F.struct(at.alias("at"), F.get("values", F.col("shift") + at).alias("value")))
     values = (values.select("id", "found", words_of(typed_text(F.col("text"))).alias("values"))
-              .select("id", "values", F.inline("found"))
-              .select(*copy, "values", "pos", F.explode("slots").alias("slot"))
-              .select(*copy, F.col("slot.value").alias("asked"),
-                      F.get("values", F.col("pos") + F.col("slot.place")).alias("given")))
-    unlike = (values.groupBy(*copy, "asked").agg((F.min("given") != F.max("given")).alias("unlike")).where("unlike")
-              .select(*[F.col(c).alias(f"_{c}") for c in copy]).distinct())
-    whole = found.groupBy(*copy).agg(F.count("*").alias("windows"), F.first("needed").alias("needed")).where("windows >= needed")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in copy]
-    return whole.join(unlike, same, "left_anti").groupBy("id", "item").agg(F.max("windows").alias("windows"))
+              .select("id", "values", F.inline("found")).select("id", "family", "windows", given.alias("given")))
+    # Each value of the item must stand for one value of the document.
+    patterns = forms.select("family", "pattern").distinct()
+    pairs = F.transform(F.filter("given", lambda g: F.get("pattern", g["at"]) > 0),
+                        lambda g: F.struct(F.get("pattern", g["at"]).alias("asked"), g["value"].alias("given")))
+    alike = let(pairs, lambda own: F.size(F.array_distinct(own)) == F.size(F.array_distinct(own["asked"])))
+    columns = ["id", "family", "pattern", "windows"]
+    return (values.join(patterns, "family").where(alike).select(*columns).unionByName(
+        copies.where("not slotted").join(patterns, "family").select(*columns)), forms)
 
 
 def _identified(df: DataFrame, key: str, text: str) -> Column:
@@ -112,11 +165,14 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", item_ke
     the number of template windows of the longest match.
 
     An item is found in whole or in part, also with other numbers, names or
-    units. A part that several items share counts for the first of them.
+    units. Items that differ only in those are all listed; a part that other
+    items share counts for the first of them. Items of a few words are found in
+    whole only.
     Repeated rows are listed once. Null and empty texts hold nothing and are
     held by nothing; an empty table on either side gives no rows."""
     docs = df.select(_identified(df, key, text), F.col(text).alias("text"))
-    found = _leaks(docs, benchmark, item_key, text)
+    found, forms = _leaks(docs, benchmark, item_key, text)
+    found = found.join(forms, ["family", "pattern"]).groupBy("id", "item").agg(F.max("windows").alias("windows"))
     return found.select(F.col("id.key").alias(key), F.col("item").alias(item_key), "windows")
 
 
@@ -124,6 +180,6 @@ def drop_leaks(df: DataFrame, benchmark: DataFrame, key: str = "doc_id", item_ke
                text: str = "text") -> DataFrame:
     """`df` without the documents in which `find_leaks` finds an item. All columns are kept."""
     docs = df.select(F.struct(*df.columns).alias("doc"), _identified(df, key, text))
-    leaks = _leaks(docs.select("id", F.col("doc")[text].alias("text")), benchmark, item_key, text)
+    leaks, _ = _leaks(docs.select("id", F.col("doc")[text].alias("text")), benchmark, item_key, text)
     leaks = leaks.select(F.col("id").alias("leak")).distinct()
     return docs.join(leaks, F.col("id").eqNullSafe(F.col("leak")), "left_anti").select("doc.*")

@@ -1,10 +1,12 @@
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from tests.conftest import data_dir
+from tripwire.llm import packing
 from tripwire.llm.packing import B, K1, Bm25Index, pack_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -68,6 +70,29 @@ def test_related_documents_share_sequences(spark):
     assert np.mean([len(k) for k in kinds.values()]) < 1.5
 
 
+def test_related_documents_meet_in_large_inputs(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 4000)
+    draw = random.Random(2)
+    topics = [["".join(draw.choices("abcdefghijklmnoprstuvw", k=6)) for _ in range(12)] for _ in range(40)]
+    texts = {i: " ".join(draw.choices(topics[i % 40], k=12)) for i in range(600)}
+    # One large group of equal documents.
+    texts |= {i: " ".join(topics[0]) for i in range(600, 840)}
+    rows = pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), TOKENIZER, 2, length=160).collect()
+    check(rows, texts, 160)
+    assert len({r["sequence_id"] >> 32 for r in rows}) > 5
+    kinds = defaultdict(list)
+    for r in rows:
+        if r["doc_id"] < 600:
+            kinds[r["sequence_id"]].append(r["doc_id"] % 40)
+    assert np.mean([len(set(k)) for k in kinds.values()]) < 2
+
+
+def test_all_terms_of_a_seed_count():
+    texts = [np.arange(50, dtype=np.uint16), *(np.array([i], dtype=np.uint16) for i in range(50))]
+    index = Bm25Index(texts, np.full(50, 2), 51, 2.0)
+    assert len(index.neighbours(0, np.arange(51) > 0)) == 50
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 2), (3, "word " * 30_000, 3), (4, "word", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, ids int")

@@ -68,3 +68,29 @@ def test_odd_rows(spark):
     assert scan_licences(df.limit(0)).count() == 0
     long = spark.createDataFrame([(1, "word " * 400_000 + "\nAll rights reserved.")], "doc_id long, text string")
     assert scan_licences(long).count() == 1
+
+
+def test_commented_headers(spark):
+    apache = """/*
+ * Copyright 2020 Some Person
+ *{blank}
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ */"""
+    lesser = """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.
+"""
+    commented = "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in MIT.splitlines()) + " */"
+    assert found(spark, apache.format(blank=""), apache.replace(" *{blank}\n", ""), commented, lesser,
+                 "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0.\n") == [
+        (0, "Apache-2.0"), (1, "Apache-2.0"), (2, "MIT"), (3, "LGPL-2.1-or-later"), (4, "MPL-2.0")]
+
+
+def test_identifiers_and_spelled_out_names(spark):
+    assert found(
+        spark, "// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint a;", "/* SPDX-License-Identifier: GPL-2.0+ */",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "# Copyright 2020 Some Person. All rights\n# reserved.") == [
+        (0, "Apache-2.0"), (0, "MIT"), (1, "GPL-2.0-or-later"), (2, "CC-BY-SA-4.0"), (3, "all rights reserved")]

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import languages, leaks, licences, lines, packing, ring, search, simhash, token_files, toxicity
+from tripwire.llm import (filter_audit, languages, leaks, licences, lines, packing, ring, search, simhash, token_files,
+                          toxicity)
 from tripwire.session import run_dir
 from tripwire.sources.tables import read_table
 
@@ -119,3 +120,28 @@ def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     best, itself included: query, rank, doc_id and score."""
     docs = read_table(spark, data_dir, "documents")
     return search.search(docs, docs.where("doc_id % 20 = 0"), k=10)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source's documents in every
+    order: part (the source), filter_order, step, kept, removed, redundant,
+    unique_fails, good_lost, toxic_lost and shapley.
+
+    A document fails A with under 50 words, B if fewer than 65% of its words
+    are distinct, C if over 5% of its characters are capitals A-Z, D if it
+    holds one of #$%&*| and E if a document with a smaller doc_id has its text."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split("text", r"[ \t-\r]+"), "")
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("source"), text.alias("text"))
+    capitals = F.length(F.regexp_replace("text", "[^A-Z]+", ""))
+    docs = docs.select("doc_id", "source", "text", (100 * capitals > 5 * F.length("text")).alias("C"),
+                       F.col("text").rlike("[#$%&*|]").alias("D"), lines.let(words, lambda own: F.struct(
+                           (F.size(own) < 50).alias("A"),
+                           (100 * F.size(F.array_distinct(own)) < 65 * F.size(own)).alias("B"))).alias("words"))
+    docs = filter_audit.mark_copies(docs.select("*", "words.*").drop("words"), "E")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    found = filter_audit.audit_filters(docs.join(labels, "doc_id", "left"), {f: F.col(f) for f in "ABCDE"}, "source",
+                                       {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+    return found.withColumn("filter_order", F.concat_ws("", "filter_order"))

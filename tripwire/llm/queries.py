@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tripwire.llm import (filter_audit, languages, leaks, licences, lines, packing, ring, search, simhash, token_files,
                           toxicity)
+from tripwire.llm import vector_codes as vectors
+from tripwire.llm.scratch import written
 from tripwire.session import run_dir
 from tripwire.sources.tables import read_table
 
@@ -145,3 +147,17 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     found = filter_audit.audit_filters(docs.join(labels, "doc_id", "left"), {f: F.col(f) for f in "ABCDE"}, "source",
                                        {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
     return found.withColumn("filter_order", F.concat_ws("", "filter_order"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of four bytes for every usable embedding: vec_id, code (two
+    hexadecimal digits per part), error (its squared distance from the vector
+    that the code stands for, in units of 1/1024), label_error (error summed
+    over vectors of equal label, nulls together) and codebooks_sha256."""
+    coded, books = vectors.encode_vectors(read_table(spark, data_dir, "embeddings"), keep=("label",))
+    coded = written(coded, "vector-codes")
+    errors = written(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digits = F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    return coded.join(errors, coded["label"].eqNullSafe(errors["label"])).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"))

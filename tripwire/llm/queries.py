@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import (filter_audit, languages, leaks, licences, lines, packing, ring, search, simhash, token_files,
-                          toxicity)
+from tripwire.llm import (filter_audit, languages, leaks, licences, lines, packing, passages, ring, search, simhash,
+                          token_files, toxicity)
 from tripwire.llm import vector_codes as vectors
 from tripwire.llm.scratch import written
 from tripwire.session import run_dir
@@ -161,3 +161,13 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.join(errors, coded["label"].eqNullSafe(errors["label"])).select(
         "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
         F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the bytes that lie in a string of 400 bytes which
+    occurs again anywhere: doc_id, n_bytes, n_removed, n_spans (removed runs)
+    and kept_sha256 (of the remaining bytes)."""
+    cut = passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, r: total + r["end"] - r["start"])
+    return cut.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

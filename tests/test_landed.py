@@ -60,3 +60,17 @@ def test_text_after_a_closing_quote_breaks_the_rules(spark):
     df = spark.createDataFrame([(v,) for v in lines], "line string")
     cells = [r[0] for r in df.select(cleaning.parse_csv_line("line")).collect()]
     assert cells == [['"x,y"\r'], ["x,y"], ['a,"b"\n'], ['a "b"']]
+
+
+def test_file_names_with_quotes_and_a_failed_later_run(spark, scratch_dir):
+    # A landed line made up for the test, from files whose names need quoting in CSV.
+    line, names = ",".join(["0.5"] * 21) + ",1", ['a"b.csv', "c,d\n.csv", " e "]
+    spark.createDataFrame([(n, 1, line) for n in names], "file_name string, line_no long, line string").write.parquet(
+        scratch_dir + "/landed_lines.parquet")
+    out = scratch_dir + "/clean"
+    cases = landed.clean_landed_csv(spark, scratch_dir, out)
+    assert sorted(r["file_name"] for r in cases.collect()) == sorted(names)
+    spark.range(1).write.csv(out + "/99990101T000000000000/quarantine")  # a run that stopped half way
+    assert landed.read_clean_cases(spark, out).count() == len(names)
+    landed.clean_landed_csv(spark, data_dir("sf0.001"), out)
+    assert landed.read_clean_cases(spark, out).count() > len(names)

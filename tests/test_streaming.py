@@ -122,3 +122,41 @@ def test_clean_restart_keeps_cases_and_quarantine_exact(spark, scratch_dir):
     quarantine = spark.read.parquet(os.path.join(out, "quarantine")).drop("batch")
     assert sorted(cases.collect()) == sorted(accepted.collect())
     assert sorted(quarantine.collect()) == sorted(rejected.collect())
+
+
+def test_payload_of_the_null_text_stays_apart_from_nulls(spark, scratch_dir):
+    # Payloads made up for the test.
+    payloads = [None, "\\N", "\\\\N", "N", "", "a\\N"]
+    schema = "key string, value string, partition int, offset long, timestamp timestamp, timestampType int"
+    rows = [(None, p, 0, i, None, 0) for i, p in enumerate(payloads)]
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch_dir, "inbox"))
+    stream = spark.readStream.schema(schema).parquet(os.path.join(scratch_dir, "inbox"))
+    out = os.path.join(scratch_dir, "landed")
+    feed_streams.land_stream(stream, out, os.path.join(scratch_dir, "ck"), trigger=None).awaitTermination()
+    assert Counter(r["value"] for r in feed_streams.read_payloads(spark, out).collect()) == Counter(payloads)
+
+
+def test_seen_offsets_survive_restarts_and_stay_small(spark, scratch_dir):
+    from tripwire.streaming.deliveries import first_deliveries
+
+    inbox, out, ck = (os.path.join(scratch_dir, n) for n in ("inbox", "out", "ck"))
+    # Made-up offsets: each run repeats half of the last one's and a few of the first.
+    for run in range(3):
+        offsets = spark.range(run * 100_000, run * 100_000 + 200_000).unionByName(spark.range(5))
+        both = offsets.selectExpr("cast(id % 2 as int) partition", "id offset").repartition(4)
+        both.write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(both.schema).parquet(inbox)
+        feed_streams.write_records(first_deliveries(stream), out, ck).awaitTermination()
+    seen = spark.read.parquet(out)
+    assert seen.count() == seen.distinct().count() == 400_000
+    state = spark.read.format("statestore").load(ck)
+    size = state.selectExpr("sum(length(value.groupState.seen)) size", "count(*) blocks").first()
+    assert size["blocks"] == 14 and size["size"] < 14 * 100
+
+
+def test_jobs_continue_in_their_output_folder(spark, scratch_dir):
+    for job in (feed_streams.read_feed_topic, feed_streams.land_feed_csv, feed_streams.clean_feed_stream,
+                score_streams.stream_route_scores, score_streams.stream_anomaly_rate):
+        out = os.path.join(scratch_dir, job.__name__)
+        first = job(spark, data_dir("odd"), output_dir=out).count()
+        assert job(spark, data_dir("odd"), output_dir=out).count() == first > 0

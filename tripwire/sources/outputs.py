@@ -5,19 +5,27 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Keeps text as it is: blanks at its ends, line breaks and quotes, the latter doubled.
 KEEP_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def new_version(output_dir: str) -> str:
-    """A folder below `output_dir` for one run. Names sort by time, and the
-    last one holds the current output, so a new run replaces earlier output
-    for readers without removing any file."""
+    """A folder below `output_dir` for one run. Names sort by time, so a new run
+    replaces earlier output for readers without removing any file."""
     return os.path.join(output_dir, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
 
 
+def current_version(spark: SparkSession, output_dir: str, last_written: str) -> str | None:
+    """The newest complete version below `output_dir`: the last one in which
+    Spark has finished writing `last_written`, the output that a run writes last."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(output_dir, "*", last_written, "_SUCCESS"))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    versions = sorted(str(f.getPath().getParent().getParent().getName()) for f in found or ())
+    return os.path.join(output_dir, versions[-1]) if versions else None
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write CSV with a header to a new folder (an existing one is an error:
     jobs write into folders made for their own run). `single_file`

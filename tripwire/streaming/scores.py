@@ -14,6 +14,7 @@ from tripwire.plans.routing import ANOMALY_RATE_SQL, ROUTE_BY_SCORE_SQL
 from tripwire.session import run_dir
 from tripwire.sources import streams
 from tripwire.sources.tables import table_path
+from tripwire.streaming.feed import start_writer
 
 SCORE_COLUMNS = ["record_id", "model", "score", "scored_at"]
 
@@ -22,10 +23,8 @@ def route_stream(scores: DataFrame, path: str, checkpoint: str, trigger: str | N
     """Route each score row by the 0.8 and 0.2 thresholds and append routed
     rows to Parquet folders partitioned by topic; unrouted rows are not written."""
     routed = routing.route_by_score(scores.select(*SCORE_COLUMNS)).where(F.col("topic").isNotNull())
-    writer = (routed.writeStream.format("parquet").partitionBy("topic").option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start(path)
+    return start_writer(routed.writeStream.format("parquet").partitionBy("topic").outputMode("append"), checkpoint,
+                        trigger, path)
 
 
 def rate_stream(scores: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -38,25 +37,29 @@ def rate_stream(scores: DataFrame, path: str, checkpoint: str, trigger: str | No
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id:012d}"))
 
-    writer = rates.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    return start_writer(rates.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
 
 
-def stream_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                        trigger: str | None = None) -> DataFrame:
     """model_scores read as a stream and routed into per-topic folders; the
-    result is what the folders hold once the stream is drained."""
-    out = run_dir(spark, "stream_route_scores")
+    result is what the folders hold once the stream is drained.
+
+    A run with the `output_dir` of an earlier one continues where it stopped.
+    With a `trigger` such as "5 seconds" the stream runs until it is stopped."""
+    out = output_dir or run_dir(spark, "stream_route_scores")
     scores = streams.read_files(spark, table_path(data_dir, "model_scores"))
-    route_stream(scores, os.path.join(out, "topics"), os.path.join(out, "checkpoint")).awaitTermination()
+    route_stream(scores, os.path.join(out, "topics"), os.path.join(out, "checkpoint"), trigger).awaitTermination()
     return spark.read.parquet(os.path.join(out, "topics")).select(*SCORE_COLUMNS, "topic")
 
 
-def stream_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running per-model anomaly rate over model_scores read as a stream."""
-    out = run_dir(spark, "stream_anomaly_rate")
+def stream_anomaly_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                        trigger: str | None = None) -> DataFrame:
+    """Running per-model anomaly rate over model_scores read as a stream.
+    `output_dir` and `trigger` are as in `stream_route_scores`."""
+    out = output_dir or run_dir(spark, "stream_anomaly_rate")
     scores = streams.read_files(spark, table_path(data_dir, "model_scores"))
-    rate_stream(scores, os.path.join(out, "rates"), os.path.join(out, "checkpoint")).awaitTermination()
+    rate_stream(scores, os.path.join(out, "rates"), os.path.join(out, "checkpoint"), trigger).awaitTermination()
     return current_rates(spark, os.path.join(out, "rates"))
 
 

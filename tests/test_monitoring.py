@@ -2,14 +2,13 @@
 ordered scans and colliding file hashes, and laws of the device anomaly rate."""
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.conftest import assert_matches_sql, data_dir
 from tripwire.functions.text import decode_utf8
 from tripwire.operators import cleaning
 from tripwire.operators import tree as trees
 from tripwire.plans import monitoring
-from tripwire.plans.tree import trained_model_dir
+from tripwire.plans.tree import saved_tree
 from tripwire.schema import FEATURES
 
 CASES = [
@@ -97,7 +96,7 @@ def test_device_anomaly_rate_counts(spark):
     quality = {r["device"]: r["accepted"] for r in monitoring.device_quality_summary(spark, folder).collect()}
     assert {d: r["accepted"] for d, r in got.items()} == {d: n for d, n in quality.items() if n > 0}
     # The same model's predictions, counted per device outside Spark.
-    model = PipelineModel.load(trained_model_dir(spark, folder) + "/model")
+    model = saved_tree(spark, folder)
     feed = spark.read.parquet(folder + "/feed_messages.parquet")
     records = cleaning.topic_records(feed).select(decode_utf8("key").alias("device"), "value")
     staged = cleaning.classified_cases(cleaning.decoded(records), ["device"]).where("outcome = 'accepted'")

@@ -1,19 +1,18 @@
 """Splits and samples driven by keyed draws, and exact splits by position.
 
-Exact positions use the bucketed order statistics of
-`tripwire.operators.ordering`: counts, one threshold value and, only for
-rows tied at the threshold, a small ordered window.
+Exact positions are found by counting, with `tripwire.operators.selection`,
+so that no split sorts its rows.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.functions.draws import uniform
-from tripwire.operators.ordering import values_at_positions
+from tripwire.operators.selection import at_most, row_at
 
 
 def random_split(df: DataFrame, id_col: str = "record_id", train_fraction: float = 0.8, seed: int = 1234,
@@ -23,27 +22,9 @@ def random_split(df: DataFrame, id_col: str = "record_id", train_fraction: float
     return df.withColumn(out, F.when(u < train_fraction, F.lit("train")).otherwise(F.lit("test")))
 
 
-def _value_at(df: DataFrame, col: str, pos: int):
-    """The value at zero-based position `pos` of `col` in ascending order."""
-    counted = df.groupBy(col).agg(F.count(F.lit(1)).alias("cnt"))
-    wanted = df.sparkSession.createDataFrame([(pos,)], "pos long")
-    return values_at_positions(counted, [], col, "cnt", wanted).first()[col]
-
-
-def _first_k(df: DataFrame, order: str, tiebreak: str, k: int) -> DataFrame:
-    """Mark (column `_first`) the first k rows ordered by (order, tiebreak);
-    `tiebreak` must be unique. Finds the threshold value of `order`, and for
-    rows tied at it a second threshold of `tiebreak`, so no ordered window
-    ever spans the data."""
-    if k <= 0:
-        return df.withColumn("_first", F.lit(False))
-    threshold = _value_at(df, order, k - 1)
-    below = df.where(F.col(order) < F.lit(threshold)).count()
-    ties = df.where(F.col(order) == F.lit(threshold))
-    last_tie = _value_at(ties, tiebreak, k - below - 1)
-    first = (F.col(order) < F.lit(threshold)) | (
-        (F.col(order) == F.lit(threshold)) & (F.col(tiebreak) <= F.lit(last_tie)))
-    return df.withColumn("_first", first)
+def _first_k(df: DataFrame, columns: list[str], k: int) -> Column:
+    """Whether a row is among the first `k` in the order of `columns`, whose values are unique together."""
+    return at_most(columns, row_at(df, columns, k - 1)) if k > 0 else F.lit(False)
 
 
 def exact_split(df: DataFrame, id_col: str = "record_id", test_fraction: float = 0.2, seed: int = 1234,
@@ -52,9 +33,9 @@ def exact_split(df: DataFrame, id_col: str = "record_id", test_fraction: float =
     replacement by keyed draws, are `test`; the rest `train`."""
     n = df.count()
     k = math.ceil(round(test_fraction * n, 9))
-    staged = df.withColumn("_u", uniform(seed, "exact_split", id_col))
-    marked = _first_k(staged, "_u", id_col, k)
-    return marked.withColumn(out, F.when(F.col("_first"), F.lit("test")).otherwise(F.lit("train"))).drop("_u", "_first")
+    staged = df.withColumn("_draw", (uniform(seed, "exact_split", id_col) * 2 ** 52).cast("bigint"))
+    first = _first_k(staged, ["_draw", id_col], k)
+    return staged.withColumn(out, F.when(first, F.lit("test")).otherwise(F.lit("train"))).drop("_draw")
 
 
 def validation_tail(df: DataFrame, order_col: str = "record_id", train_fraction: float = 0.8,
@@ -63,5 +44,4 @@ def validation_tail(df: DataFrame, order_col: str = "record_id", train_fraction:
     `train`, the remaining ones `validation`."""
     n = df.count()
     k = math.floor(round(train_fraction * n, 9))
-    marked = _first_k(df, order_col, order_col, k)
-    return marked.withColumn(out, F.when(F.col("_first"), F.lit("train")).otherwise(F.lit("validation"))).drop("_first")
+    return df.withColumn(out, F.when(_first_k(df, [order_col], k), F.lit("train")).otherwise(F.lit("validation")))

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from multiprocessing.pool import ThreadPool
+from operator import and_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
@@ -150,24 +152,21 @@ def label_values(model: PipelineModel) -> list[str]:
 def score_tree(model: PipelineModel, df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ("record_id",),
                positive: str = "1") -> DataFrame:
     """Append `prediction` (the class value, mapped back from the label
-    index) and `probability` (of class `positive`). Rows with a null feature
-    get nulls. The label column is not needed."""
+    index) and `probability` (of class `positive`). Rows with a null or NaN
+    feature get nulls. The label column is not needed."""
     labels = label_values(model)
     positive_index = labels.index(positive) if positive in labels else None
-    complete = complete_rows(df, cols)
-    # The label stage skips a missing label column; a present one is carried
-    # under another name so that unseen class values cannot fail scoring.
-    staged = complete.withColumnRenamed("class", "_truth") if "class" in complete.columns else complete
+    # Rows that cannot be scored go through the model with zeros, so that the input is read once.
+    complete = reduce(and_, [F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in cols])
+    staged = df.select(F.struct(*keep).alias("_kept"), complete.alias("_complete"),
+                       *[F.when(complete, F.col(c).cast("double")).otherwise(0.0).alias(c) for c in cols])
     scored = model.transform(staged)
     classes = F.array(*[F.lit(int(float(v))) for v in labels])
     prediction = F.element_at(classes, F.col("prediction").cast("int") + 1)
     probability = (vector_to_array("probability")[positive_index] if positive_index is not None
                    else F.lit(0.0))
-    kept = [F.col("_truth").alias("class") if k == "class" else F.col(k) for k in keep]
-    scored = scored.select(*kept, prediction.alias("prediction"), probability.alias("probability"))
-    incomplete = df.where(" OR ".join(f"`{c}` IS NULL" for c in cols)).select(
-        *keep, F.lit(None).cast("int").alias("prediction"), F.lit(None).cast("double").alias("probability"))
-    return scored.unionByName(incomplete)
+    return scored.select("_kept.*", F.when(F.col("_complete"), prediction).alias("prediction"),
+                         F.when(F.col("_complete"), probability).alias("probability"))
 
 
 def tree_shape(model: PipelineModel) -> tuple[int, int]:

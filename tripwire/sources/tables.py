@@ -29,6 +29,11 @@ def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_messages")
 
 
+def feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes that staff confirmed for records: outcome_id, partition, offset, class, confirmed_at."""
+    return read_table(spark, data_dir, "feed_outcomes").select("outcome_id", "partition", "offset", LABEL, "confirmed_at")
+
+
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lines of CSV files landed from the topic: file_name, line_no, line."""
     return read_table(spark, data_dir, "landed_lines").select("file_name", "line_no", "line")

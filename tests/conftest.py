@@ -6,6 +6,7 @@ variable, which holds the sf0.001, sf0.01, sf0.1 and odd table folders.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -58,7 +59,8 @@ def _normal(value):
         return value
     if hasattr(value, "item"):
         return _normal(value.item())
-    if isinstance(value, pd.Timestamp):
+    if isinstance(value, datetime.date):
+        value = pd.Timestamp(value)
         return value.tz_localize(None) if value.tzinfo else value
     return value
 

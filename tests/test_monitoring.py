@@ -107,3 +107,14 @@ def test_device_anomaly_rate_counts(spark):
         assert r["scored"] == part["prediction"].notna().sum()
         assert r["predicted_anomalies"] == (part["prediction"] == 1).sum()
         assert r["predicted_anomalies"] <= r["scored"] <= r["accepted"]
+
+
+def test_distribution_gap_of_equal_and_separate_ranges(spark):
+    from tripwire.plans.drift import distribution_gaps
+
+    # Counts made up for the test: group 1 repeats the other side's values, group 2 lies above them, group 3 amid them.
+    other = spark.createDataFrame([("x", 1.0, 2), ("x", 2.0, 2)], "feature string, value double, other_count long")
+    own = spark.createDataFrame([(1, "x", 1.0, 1), (1, "x", 2.0, 1), (2, "x", 5.0, 3), (3, "x", 1.5, 1), (3, "y", 1.0, 1)],
+                                "k int, feature string, value double, own_count long")
+    found = {(r["k"], r["feature"]): r["distance"] for r in distribution_gaps(own, other, ["k"]).collect()}
+    assert found == {(1, "x"): 0.0, (2, "x"): 1.0, (3, "x"): 0.5, (3, "y"): None}

@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.operators.ordering import scan_in_order
@@ -221,3 +221,41 @@ def roc_auc_approx(df: DataFrame, by: Sequence[str] = ("model",), label: str = "
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg"),
     )
     return auc_from_score_counts(hist, by, "_b")
+
+
+def share(part: Column, whole: Column) -> Column:
+    """part / whole, null for a whole of 0."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def limit_table(df: DataFrame, limits: Sequence[float], by: Sequence[str] = ("model",), label: str = "label",
+                score: str = "score") -> DataFrame:
+    """What each possible limit would do: one row per `by` and `limit` (its
+    number in `limits`, which ascend) with above_share, the share of rows scored
+    above it, their precision and recall, and the same for the rest as
+    below_share and missed_share. Shares of no rows are null."""
+    passed = F.size(F.filter(F.array(*map(F.lit, limits)), lambda limit: limit < F.col(score)))
+    # At most one row more than there are limits.
+    counted = df.groupBy(*by, passed.alias("passed")).agg(
+        F.count("*").alias("rows"), F.count(F.when(F.col(label) == 1, 1)).alias("anomalies"))
+    groups = counted.groupBy(*by).agg(F.collect_list(F.struct("passed", "rows", "anomalies")).alias("own"))
+    total = lambda rows, field: F.aggregate(rows, F.lit(0).cast("bigint"), lambda sum_, r: sum_ + r[field])
+    above = F.filter("own", lambda r: r["passed"] > F.col("limit"))
+    rows = groups.select(*by, "own", F.explode(F.sequence(F.lit(0), F.lit(len(limits) - 1))).alias("limit")).select(
+        *by, "limit", total(F.col("own"), "rows").alias("rows"), total(F.col("own"), "anomalies").alias("anomalies"),
+        total(above, "rows").alias("above"), total(above, "anomalies").alias("found"))
+    below, missed = F.col("rows") - F.col("above"), F.col("anomalies") - F.col("found")
+    return rows.select(*by, "limit", share(F.col("above"), F.col("rows")).alias("above_share"),
+                       share(F.col("found"), F.col("above")).alias("precision"),
+                       share(F.col("found"), F.col("anomalies")).alias("recall"),
+                       share(below, F.col("rows")).alias("below_share"), share(missed, below).alias("missed_share"))
+
+
+def calibration(df: DataFrame, by: Sequence[str] = ("model",), label: str = "label", score: str = "score",
+                bins: int = 10) -> DataFrame:
+    """Mean score beside the observed share of the label 1, per `by` and equal
+    part (`bin`, from 0) of the score range [0, 1]. Other scores are left out."""
+    reached = F.filter(F.array(*[F.lit(i / bins) for i in range(1, bins)]), lambda edge: edge <= F.col(score))
+    return df.where(F.col(score).between(0, 1)).groupBy(*by, F.size(reached).alias("bin")).agg(
+        F.count("*").alias("rows"), F.avg(score).alias("mean_score"),
+        F.avg((F.col(label) == 1).cast("double")).alias("anomaly_share"))

@@ -2,66 +2,32 @@
 
 Running totals, "next row" values and exact order statistics need rows in
 order. A window ordered over a whole key would put all of that key's rows in
-one task, so these helpers first cut each key's value range into buckets of
-bounded size using approximate quantiles, total each bucket, turn the small
-table of bucket totals into offsets, and finish inside each bucket. Only the
-quantile boundaries reach the driver.
+one task. These helpers deal rows out by ranges of key and value instead, so
+that a key with many rows spans several partitions, total each key's rows per
+partition, carry the totals of earlier partitions over, and finish inside each
+partition.
 """
 
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwire.session import shared_dir
+from tripwire.session import run_dir
 
-# Rows a single bucket may hold before a key is cut into several buckets.
-ROWS_PER_BUCKET = 1_000_000
-# Upper bound on buckets per key; keeps the boundary list small.
-MAX_BUCKETS = 4096
-# Bucket-offset tables up to this many rows are broadcast.
-BROADCAST_ROWS = 2_000_000
+#: Rows that a range should hold; None leaves its size to Spark.
+ROWS_PER_BUCKET: int | None = None
 
-_BUCKET = "_bucket"
-_VALUE = "_order_value"
-
-
-def bucketize(df: DataFrame, keys: Sequence[str], value: str,
-              rows_per_bucket: int = ROWS_PER_BUCKET,
-              max_buckets: int = MAX_BUCKETS) -> tuple[DataFrame, int]:
-    """Add `_bucket`, a number that never decreases as `value` grows within a
-    key and that splits every key into pieces of about `rows_per_bucket` rows.
-
-    Returns the frame and an upper bound on the number of (key, bucket)
-    groups. `value` must not be NaN or null. Gathers one row count per key
-    and the quantile boundaries on the driver.
-    """
-    keys = list(keys)
-    per_key = df.groupBy(*keys).count() if keys else df.groupBy().count()
-    stats = per_key.agg(F.max("count").alias("largest"), F.count("*").alias("groups")).first()
-    largest = (stats["largest"] or 0) if stats else 0
-    groups = (stats["groups"] or 0) if stats else 0
-    buckets = min(max_buckets, max(1, math.ceil(largest / rows_per_bucket)))
-    if buckets <= 1:
-        return df.withColumn(_BUCKET, F.lit(0.0)), max(groups, 1)
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 10 * buckets)
-    grouped = df.groupBy(*keys) if keys else df.groupBy()
-    rows = grouped.agg(F.percentile_approx(F.col(value).cast("double"), probs, accuracy).alias("q")).collect()
-    bounds = sorted({float(x) for r in rows for x in (r["q"] or []) if x is not None and not math.isnan(x)})
-    splits = [-math.inf] + [b for b in bounds if math.isfinite(b)] + [math.inf]
-    staged = df.withColumn(_VALUE, F.col(value).cast("double"))
-    out = Bucketizer(splits=splits, inputCol=_VALUE, outputCol=_BUCKET, handleInvalid="keep").transform(staged)
-    return out.drop(_VALUE), max(groups, 1) * (len(splits) - 1)
+_PART = "_part"
 
 
 def scan_in_order(df: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str] = (),
                   leads: Sequence[str] = (), descending: bool = False,
-                  rows_per_bucket: int = ROWS_PER_BUCKET, maxes: Sequence[str] = ()) -> DataFrame:
+                  rows_per_bucket: int | None = None, maxes: Sequence[str] = ()) -> DataFrame:
     """Walk each key's rows in order of `value` and add, for every row,
     `before_<c>`: the total of column c over the rows that come earlier,
     `next_<c>`: column c of the following row (null for the last row), and
@@ -69,34 +35,35 @@ def scan_in_order(df: DataFrame, keys: Sequence[str], value: str, sums: Sequence
     (null for the first row).
 
     `value` should be distinct within a key (aggregate ties first) and must
-    not be null or NaN.
+    not be null or NaN. `rows_per_bucket`, about as many rows as a range should
+    hold, is `ROWS_PER_BUCKET` unless given.
     """
     keys = list(keys)
-    # The input is read several times (counts, quantiles, totals, the walk);
-    # a reliable checkpoint in the shared folder computes it once.
-    shared_dir(df.sparkSession)
-    df = df.checkpoint()
-    staged, bound = bucketize(df, keys, value, rows_per_bucket)
+    spark = df.sparkSession
+    size = rows_per_bucket or ROWS_PER_BUCKET
+    ranges = [max(1, math.ceil(df.count() / size))] if size else []
+    # Written out, so that all later steps see the same ranges, also after an executor is lost.
+    path = os.path.join(run_dir(spark, "ordered_scan"), "ranges")
+    df.repartitionByRange(*ranges, *keys, value).withColumn(_PART, F.spark_partition_id()).write.parquet(path)
+    staged = spark.read.parquet(path)
     first_of = F.max_by if descending else F.min_by
-    totals = staged.groupBy(*keys, _BUCKET).agg(
+    totals = staged.groupBy(*keys, _PART).agg(
         *[F.sum(c).alias(f"_total_{c}") for c in sums],
         *[first_of(c, value).alias(f"_first_{c}") for c in leads],
         *[F.max(c).alias(f"_top_{c}") for c in maxes],
     )
-    bucket_order = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
-    over_buckets = Window.partitionBy(*keys).orderBy(bucket_order)
-    earlier = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, _BUCKET,
+    # One row per partition that a key spans.
+    over_parts = Window.partitionBy(*keys).orderBy(F.col(_PART).desc() if descending else F.col(_PART).asc())
+    earlier = over_parts.rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        *keys, _PART,
         *[F.coalesce(F.sum(f"_total_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}") for c in sums],
-        *[F.lead(f"_first_{c}").over(over_buckets).alias(f"_following_{c}") for c in leads],
+        *[F.lead(f"_first_{c}").over(over_parts).alias(f"_following_{c}") for c in leads],
         *[F.max(f"_top_{c}").over(earlier).alias(f"_ceiling_{c}") for c in maxes],
     )
-    if bound <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
-    joined = staged.join(offsets, on=[*keys, _BUCKET])
+    joined = staged.join(carried, on=[*keys, _PART])
     row_order = F.col(value).desc() if descending else F.col(value).asc()
-    within = Window.partitionBy(*keys, _BUCKET).orderBy(row_order)
+    within = Window.partitionBy(*keys, _PART).orderBy(row_order)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     return joined.select(
         *df.columns,
@@ -112,16 +79,11 @@ def values_at_positions(counted: DataFrame, keys: Sequence[str], value: str, cou
 
     `counted` holds (keys, value, count) with each value once per key;
     `positions` holds (keys, pos) with zero-based positions in each key's
-    sorted multiset of values and must be small (it is broadcast). Returns
-    (keys, pos, value): the value found at each position.
+    sorted multiset of values. Returns (keys, pos, value): the value found at
+    each position.
     """
     keys = list(keys)
-    if not keys:
-        # One ordered set: a constant key keeps the lookup an equi-join.
-        found = values_at_positions(counted.withColumn("_all", F.lit(0)), ["_all"], value, count,
-                                    positions.withColumn("_all", F.lit(0)))
-        return found.drop("_all")
     scanned = scan_in_order(counted, keys, value, sums=[count])
-    hit = scanned.join(F.broadcast(positions), on=keys).where(
-        (F.col("pos") >= F.col(f"before_{count}")) & (F.col("pos") < F.col(f"before_{count}") + F.col(count)))
-    return hit.select(*keys, "pos", value)
+    return scanned.join(positions, on=keys).where(
+        (F.col("pos") >= F.col(f"before_{count}")) & (F.col("pos") < F.col(f"before_{count}") + F.col(count))
+    ).select(*keys, "pos", value)

@@ -28,11 +28,11 @@ def class_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near same-class cases of each minority case, with exact distances:
-    the exact search's first pass plus two passes with wider windows for the
-    cases it could not certify, then no more."""
+    """Five near same-class cases of each minority case, with exact distances.
+    Parts of the class that barely come closer than the fifth distance found so
+    far are not searched."""
     return nn.class_neighbors(_minority(spark, data_dir), "record_id", FEATURES, K,
-                              run_dir(spark, "class_neighbors_approx"), exact=False, approx_passes=3)
+                              run_dir(spark, "class_neighbors_approx"), reach=0.9)
 
 
 def smote_balance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -120,7 +120,7 @@ def test_retraining_keeps_the_better_tree(spark, untrained, scratch_dir, monkeyp
     # One setting instead of nine keeps the test short.
     tune = trees.tune_tree
     monkeypatch.setattr(outcomes.trees, "tune_tree", lambda *a, **k: tune(*a, **k, depths=(5,), min_instances=(1,), folds=2))
-    before = registry.current(spark, tree._name(FOLDER, "tree"))
+    before = registry.current(spark, registry.name_of("tree", FOLDER))
     rows = {r["model"]: r for r in outcomes.retrain_with_outcomes(spark, FOLDER, output_dir=scratch_dir).collect()}
     assert set(rows) == {"current", "challenger"} and sum(r["kept"] for r in rows.values()) == 1
     confirmed = spark.read.parquet(scratch_dir + "/confirmed")
@@ -130,7 +130,7 @@ def test_retraining_keeps_the_better_tree(spark, untrained, scratch_dir, monkeyp
     assert tested == {f"feed:{p}:{o}" for _, p, o in latest} and rows["current"]["test_rows"] == len(latest)
     better = rows["challenger"]["accuracy"] > rows["current"]["accuracy"]
     assert rows["challenger"]["kept"] == better
-    after = registry.current(spark, tree._name(FOLDER, "tree"))
+    after = registry.current(spark, registry.name_of("tree", FOLDER))
     assert after == (scratch_dir + "/model" if better else before)
 
 

@@ -4,8 +4,8 @@ training history, and score cases with the saved network and scaler.
 `train_lstm_model` splits first (exactly ceil(20%) test cases), oversamples
 only the training cases with SMOTE, standardizes with the balanced training
 rows' statistics, and validates each epoch on the last 20% of the balanced
-rows. Jobs that need the trained network train it once per session and
-input folder and load it from the shared folder afterwards.
+rows. Jobs that need the trained network load the one registered for the
+input folder, and train it only where there is none.
 """
 
 from __future__ import annotations
@@ -22,19 +22,14 @@ from tripwire.operators import augment, features, lstm, metrics, routing, sampli
 from tripwire.operators.tree import complete_rows
 from tripwire.schema import DEFAULT_SEED, FEATURES, LABEL
 from tripwire.session import run_dir
-from tripwire.sources import outputs
+from tripwire.sources import outputs, registry
 from tripwire.sources.tables import labelled_cases
 
 EPOCHS = 30
-_TRAINED: dict[tuple[str, str], str] = {}
 
 HISTORY_SCHEMA = "epoch int, loss double, accuracy double, val_loss double, val_accuracy double"
 
 
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-
-
 def train_lstm_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = EPOCHS,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Split, balance, standardize, train and evaluate the LSTM; save the
@@ -64,7 +59,7 @@ def train_lstm_model(spark: SparkSession, data_dir: str, output_dir: str | None
     lstm.save_model(spark, model, os.path.join(out, "model"))
     spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.parquet(
         os.path.join(out, "history"))
-    _TRAINED[_key(spark, data_dir)] = out
+    registry.promote(spark, registry.name_of("lstm", data_dir), out)
     scored = test.select("record_id", F.col(LABEL).alias("label"), lstm.score_column(spark, model).alias("score"))
     scored.write.parquet(os.path.join(out, "test_scores"))
     scored = spark.read.parquet(os.path.join(out, "test_scores")).withColumn("model", F.lit("lstm"))
@@ -83,16 +78,16 @@ def train_lstm_model(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def trained_dir(spark: SparkSession, data_dir: str) -> str:
-    """Folder of this session's trained network for the input, training it if needed."""
-    key = _key(spark, data_dir)
-    if key not in _TRAINED:
+    """Folder of the network last trained for the input, also by an earlier
+    session; it is trained only where there is none."""
+    name = registry.name_of("lstm", data_dir)
+    if registry.current(spark, name) is None:
         train_lstm_model(spark, data_dir)
-    return _TRAINED[key]
+    return registry.current(spark, name)
 
 
 def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> lstm.LstmModel:
-    """The network in `model_dir`, where an earlier session saved it, or else
-    the one that this session trains for the input."""
+    """The network saved in `model_dir`, or else the one last trained for the input."""
     if model_dir:
         return lstm.load_model(spark, model_dir)
     return lstm.load_model(spark, os.path.join(trained_dir(spark, data_dir), "model"))

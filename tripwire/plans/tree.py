@@ -116,24 +116,19 @@ def train_tree_model(spark: SparkSession, data_dir: str, output_dir: str | None
     outputs.write_csv(counts, os.path.join(out, "test_confusion"), single_file=True)
     quality = metrics.classification_metrics(counts).first()
     outputs.write_csv(metrics.classification_metrics(counts), os.path.join(out, "test_metrics"), single_file=True)
-    registry.promote(spark, _name(data_dir, "training"), out)
-    registry.promote(spark, _name(data_dir, "tree"), os.path.join(out, "model"))
+    registry.promote(spark, registry.name_of("training", data_dir), out)
+    registry.promote(spark, registry.name_of("tree", data_dir), os.path.join(out, "model"))
     row = (trained.train_accuracy, quality["accuracy"], quality["weighted_precision"], quality["weighted_recall"],
            quality["weighted_f1"], trained.auc(), trained.max_depth, trained.min_instances, trained.train_rows,
            trained.tested.count())
     return spark.createDataFrame([row], TRAIN_SCHEMA)
 
 
-def _name(data_dir: str, kind: str) -> str:
-    """The name under which the registry keeps the models of an input folder."""
-    return f"{kind}:{data_dir.rstrip('/') if '://' in data_dir else os.path.abspath(data_dir)}"
-
-
 def _registered(spark: SparkSession, data_dir: str, kind: str) -> str:
-    path = registry.current(spark, _name(data_dir, kind))
+    path = registry.current(spark, registry.name_of(kind, data_dir))
     if path is None:
         train_tree_model(spark, data_dir)
-        path = registry.current(spark, _name(data_dir, kind))
+        path = registry.current(spark, registry.name_of(kind, data_dir))
     return path
 
 
@@ -146,7 +141,7 @@ def saved_tree(spark: SparkSession, data_dir: str, model_dir: str | None = None)
 
 def keep_tree(spark: SparkSession, data_dir: str, model_dir: str) -> None:
     """Let all jobs over the input folder use the tree saved in `model_dir` from now on."""
-    registry.promote(spark, _name(data_dir, "tree"), model_dir)
+    registry.promote(spark, registry.name_of("tree", data_dir), model_dir)
 
 
 def score_tree(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,11 @@ def _table(spark: SparkSession) -> str:
     return os.path.join(shared_dir(spark), "model_registry")
 
 
+def name_of(kind: str, data_dir: str) -> str:
+    """The name for a kind of model trained on an input folder."""
+    return f"{kind}:{data_dir.rstrip('/') if '://' in data_dir else os.path.abspath(data_dir)}"
+
+
 def promote(spark: SparkSession, name: str, path: str) -> None:
     """Use the model saved at `path` under `name` from now on."""
     row = (name, path, datetime.now(timezone.utc))

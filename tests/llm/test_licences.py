@@ -68,6 +68,8 @@ def test_odd_rows(spark):
     assert scan_licences(df.limit(0)).count() == 0
     long = spark.createDataFrame([(1, "word " * 400_000 + "\nAll rights reserved.")], "doc_id long, text string")
     assert scan_licences(long).count() == 1
+    marks = spark.createDataFrame([(1, "# " * 100_000 + "\nAll rights reserved.")], "doc_id long, text string")
+    assert scan_licences(marks).count() == 1
 
 
 def test_commented_headers(spark):

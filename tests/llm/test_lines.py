@@ -42,3 +42,13 @@ def test_odd_rows(spark):
         [(None, "a\nb\nc", 1, 0), (None, "a\nb\nc", 1, 0), (3, None, 2, 0), (4, "", 3, 0), (5, " \n ", 4, 0),
          (6, "", None, 3), (7, "long", 5, 49_999)], key=repr)
     assert drop_repeated_lines(df.where("false")).count() == 0
+
+
+def test_long_blanks_do_not_stall(spark):
+    import time
+
+    rows = [(i, f"line one{' ' * 200_000}x\nline two \t\x0b\nline three") for i in range(2)]
+    began = time.time()
+    assert sorted(r["removed_lines"] for r in lines.drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()) == [0, 3]
+    assert time.time() - began < 30

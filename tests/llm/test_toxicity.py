@@ -54,3 +54,9 @@ def test_held_out_documents(spark):
     auc = (ranks[toxic].sum() - toxic.sum() * (toxic.sum() + 1) / 2) / (toxic.sum() * (~toxic).sum())
     assert auc > 0.85
     assert rows["toxic"][rows["predicted"] == 1].mean() > 0.7
+
+
+def test_chosen_labels_have_a_bound(spark):
+    labels = spark.createDataFrame([(i, i % 10 == 0) for i in range(1000)] + [(None, None)], "doc_id long, toxic boolean")
+    chosen = toxicity.choose_labelled(labels, learned_texts=150)
+    assert {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()} == {0: 150, 1: 100}

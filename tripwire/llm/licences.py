@@ -117,7 +117,7 @@ for _name in dict.fromkeys([*(name for name, _ in RULES if " " not in name), *ID
 CUES = "license|permission|redistribution|copyright|rights reserved|under cc|provided|creative commons"
 
 #: What begins a line of a comment.
-COMMENT_MARKS = r"(?m)^[ \t]*(?:(?:/\*+|\*+/?|//+|#+|;+|--+|<!--+|%+|dnl\b|rem\b)[ \t]*)+"
+COMMENT_MARKS = r"(?m)^[ \t]*(?:(?:/\*+|\*+/?|//+|#+|;+|--+|<!--+|%+|dnl\b|rem\b)[ \t]*)++"
 #: A line that names the owner of a copyright is a sentence, unless its last words go on in the next line.
 COPYRIGHT_LINE = (r"(?m)^([ \t]*(?:copyright\b(?! (?:notices?|holders?|owners?|laws?|licen[sc]es?|statements?|and|or|in|is|of|to|for)\b)"
                   r"|\(c\)|©)[^\n]*\S)(?<!\ball)(?<!\ball rights)[ \t\r]*\n")

@@ -106,8 +106,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     The classifier learns from labelled documents that are not held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    labels = toxicity.choose_labelled(read_table(spark, data_dir, "labels").where(~held_out))
+    # The chosen labels have a bound, so they are sent to the texts, which are not shuffled.
+    model = toxicity.learn_toxicity(docs.join(F.broadcast(labels), "doc_id"))
     return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripwire.llm.scratch import written
 from tripwire.session import ship_package
 
-#: Labelled texts of each class that the classifier learns from, on average.
+#: Labelled texts of each class that the classifier learns from.
 LEARNED_TEXTS = 4000
 #: Windows of ordinary texts that their dictionary is trained on, on average.
 LEARNED_WINDOWS = 40_000
@@ -92,6 +92,15 @@ def calibrate(gains: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(gains[best] + below) / 2, float(max(gains[toxic == 0].std(), 0.1))
 
 
+def choose_labelled(labels: DataFrame, key: str = "doc_id", label: str = "toxic",
+                    learned_texts: int = LEARNED_TEXTS) -> DataFrame:
+    """At most `learned_texts` keys of each class (0 and 1) in `labels`, by a hash
+    of the key: so few that they can be sent to where the texts are."""
+    labelled = labels.select(key, F.col(label).cast("int").alias(label))
+    chosen = [labelled.where(F.col(label) == kind).orderBy(F.xxhash64(key), key).limit(learned_texts) for kind in (0, 1)]
+    return chosen[0].unionByName(chosen[1])
+
+
 def learn_toxicity(df: DataFrame, label: str = "toxic", text: str = "text",
                    learned_texts: int = LEARNED_TEXTS) -> ToxicityModel:
     """Learn from the rows of `df` whose `label` is 0 or 1: about `learned_texts`

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # White space trimmed from cells: spaces, tabs, carriage returns, line and form feeds.
-TRIM_PATTERN = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+$"
+TRIMMED = " \t\r\n\f\x0b"
 
 # A cell that holds only white space (spaces, tabs, carriage returns, line feeds).
 BLANK_PATTERN = r"^[ \t\r\n]+$"
@@ -35,7 +35,7 @@ def fixed6_text(col: Column | str) -> Column:
 
 
 def trim_cell(col: Column) -> Column:
-    return F.regexp_replace(col, TRIM_PATTERN, "")
+    return F.btrim(col, F.lit(TRIMMED))
 
 
 def is_decimal(col: Column) -> Column:

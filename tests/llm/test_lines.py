@@ -49,6 +49,6 @@ def test_long_blanks_do_not_stall(spark):
 
     rows = [(i, f"line one{' ' * 200_000}x\nline two \t\x0b\nline three") for i in range(2)]
     began = time.time()
-    assert sorted(r["removed_lines"] for r in lines.drop_repeated_lines(
+    assert sorted(r["removed_lines"] for r in drop_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()) == [0, 3]
     assert time.time() - began < 30

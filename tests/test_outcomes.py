@@ -150,3 +150,55 @@ def test_training_on_a_csv_with_other_columns(spark, scratch_dir, monkeypatch):
     assert names == dict(zip(["feature_0", "feature_1", "feature_2"], row["features"]))
     with pytest.raises(ValueError):
         tree.train_on_csv(spark, scratch_dir + "/own", "label")
+
+
+def test_tree_stream_scores_records_without_a_class(spark, untrained, scratch_dir):
+    from tripwire.streaming import detection
+
+    folder = data_dir("odd")
+    tree.keep_tree(spark, folder, registry.current(spark, registry.name_of("tree", FOLDER)))
+    found = detection.tree_detect_stream(spark, folder, output_dir=scratch_dir)
+    # Every readable record is scored as in a batch, and a restart repeats nothing.
+    readable = duckdb_frame(READABLE_SQL, folder)[["partition", "offset", *FEATURES]]
+    want = trees.score_tree(untrained, spark.createDataFrame(readable), FEATURES, keep=("partition", "offset"))
+    scored = found.where("prediction IS NOT NULL")
+    assert sorted(scored.select("partition", "offset", "prediction").collect()) == sorted(want.drop("probability").collect())
+    assert detection.tree_detect_stream(spark, folder, output_dir=scratch_dir).count() == found.count() > scored.count()
+    wrong = found.where("topic IS DISTINCT FROM CASE prediction WHEN 1 THEN 'anomalies' WHEN 0 THEN 'normal_data' END")
+    assert wrong.count() == 0
+    quarantine = spark.read.parquet(scratch_dir + "/quarantine")
+    assert {r["reason"] for r in quarantine.select("reason").distinct().collect()} == {"width", "number"}
+    assert quarantine.join(found, ["partition", "offset"]).count() == 0
+
+
+def test_review_queue_holds_open_and_unconfirmed_records(spark, scratch_dir):
+    import numpy as np
+
+    from tripwire.functions import lstm_net as net
+    from tripwire.operators import lstm
+    from tripwire.streaming.feed import clean_feed_stream
+
+    # A small untrained network, whose scores are all near one half.
+    flat = net.flatten(net.init_params(1, (4, 3), 32))
+    lstm.save_model(spark, lstm.LstmModel(flat, np.zeros(21), np.ones(21), FEATURES, (4, 3), 32), scratch_dir + "/net")
+    queue = outcomes.review_queue(spark, FOLDER, scratch_dir + "/net")
+    cases = clean_feed_stream(spark, FOLDER)
+    known = spark.createDataFrame(duckdb_frame(TRUTH_SQL.format(FOLDER), FOLDER))
+    keys = ["partition", "offset"]
+    want = cases.join(known, keys, "left_anti").select(keys)
+    assert sorted(queue.select(keys).collect()) == sorted(want.collect())
+    missing = cases.where(" OR ".join(f"{c} IS NULL" for c in FEATURES)).join(known, keys, "left_anti")
+    assert queue.where("predictions IS NULL").count() == missing.count()
+
+
+def test_suspect_labels(spark):
+    found = tree.suspect_labels(spark, FOLDER)
+    cases = spark.read.parquet(FOLDER + "/labelled_cases.parquet").dropna(subset=FEATURES)
+    rows = cases.join(found.drop("class"), "record_id")
+    assert found.count() == rows.count() == cases.count()
+    sizes = [r["count"] for r in found.groupBy("fold").count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 1.3 * min(sizes)
+    groups = rows.groupBy(*FEATURES).agg(F.count_distinct("fold").alias("folds"), F.count_distinct("probability").alias("p"))
+    assert groups.where("folds > 1 OR p > 1").count() == 0
+    wrong = "suspect != (CASE class WHEN 1 THEN probability <= 0.2 ELSE probability > 0.8 END)"
+    assert rows.where(wrong).count() == 0 and 0 < rows.where("suspect").count() < 0.2 * cases.count()

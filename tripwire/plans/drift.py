@@ -8,12 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.operators import cleaning, profiling
+from tripwire.operators import cleaning, metrics, profiling
 from tripwire.operators.ordering import scan_in_order
 from tripwire.plans.feed import CLEAN_FEED_SQL, KEYS
 from tripwire.plans.monitoring import latest_scores
 from tripwire.plans.outcomes import utc_week
-from tripwire.schema import FEATURES, FEED_TOPIC
+from tripwire.schema import FEATURES, FEED_TOPIC, LABEL
 from tripwire.session import run_dir
 from tripwire.sources.tables import feed_messages, labelled_cases, model_scores
 
@@ -78,16 +78,21 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 QUANTILES = {"minimum": 0.0, "p05": 0.05, "p25": 0.25, "median": 0.5, "p75": 0.75, "p95": 0.95, "maximum": 1.0}
 
 
+def shared_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """record_id, model_a, model_b, score_a and score_b for every case and pair of
+    versions that both scored it. The latest finite score of a case counts."""
+    scores = latest_scores(model_scores(spark, data_dir).where(F.abs("score") < float("inf")))
+    side = lambda name: scores.select("record_id", F.col("model").alias(f"model_{name}"), F.col("score").alias(f"score_{name}"))
+    return side("a").join(side("b"), "record_id").where("model_a < model_b")
+
+
 def model_score_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per pair of model versions, how the second one's scores differ from the
     first one's over the cases that both scored: model_a, model_b, cases, mean,
-    stddev and quantiles of the difference. The latest finite score of a case
-    counts. The differences of all cases are written to `differences`."""
-    scores = latest_scores(model_scores(spark, data_dir).where(F.abs("score") < float("inf")))
-    side = lambda name: scores.select("record_id", F.col("model").alias(f"model_{name}"), F.col("score").alias(f"score_{name}"))
+    stddev and quantiles of the difference. The differences of all cases are
+    written to `differences`."""
     path = os.path.join(output_dir or run_dir(spark, "model_score_drift"), "differences")
-    side("a").join(side("b"), "record_id").where("model_a < model_b").withColumn(
-        "difference", F.col("score_b") - F.col("score_a")).write.parquet(path)
+    shared_scores(spark, data_dir).withColumn("difference", F.col("score_b") - F.col("score_a")).write.parquet(path)
     pairs = spark.read.parquet(path).select(F.struct("model_a", "model_b").alias("column"), F.col("difference").alias("value"))
     quantiles = profiling.exact_quantiles(profiling.value_counts(pairs), list(QUANTILES.values()))
     moments = pairs.groupBy("column").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"))
@@ -96,6 +101,43 @@ def model_score_drift(spark: SparkSession, data_dir: str, output_dir: str | None
         *[F.col(f"q{i}").alias(name) for i, name in enumerate(QUANTILES)])
 
 
+def auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of model versions, whether one ranks anomalies reliably better than
+    the other (DeLong's test): positives, negatives, auc_a, auc_b, difference,
+    standard_error, and the limits `low` and `high` of its 95% confidence interval.
+
+    A case's placement is the share of the other class on the right side of it.
+    One pass in order of score counts the cases below each score, so that no
+    pairs of cases are made."""
+    pair = ["model_a", "model_b"]
+    path = os.path.join(run_dir(spark, "auc_difference"), "scores")
+    labels = labelled_cases(spark, data_dir).select("record_id", F.col(LABEL).alias("label"))
+    shared_scores(spark, data_dir).join(labels, "record_id").write.parquet(path)
+    cases = spark.read.parquet(path)
+    both = cases.select(*pair, "record_id", "label", F.explode(F.array(*[
+        F.struct(F.lit(s).alias("side"), F.col(f"score_{s}").alias("score")) for s in "ab"])).alias("own")).select(
+            *pair, "record_id", "label", "own.*")
+    groups = [*pair, "side"]
+    walked = scan_in_order(metrics.score_counts(both, groups), groups, "score", sums=["pos", "neg"])
+    totals = cases.groupBy(*pair).agg(F.count(F.when(F.col("label") == 1, 1)).alias("positives"),
+                                      F.count(F.when(F.col("label") != 1, 1)).alias("negatives"))
+    below = F.try_divide(F.col("before_neg") + F.col("neg") / 2, F.col("negatives"))
+    above = F.try_divide(F.col("positives") - F.col("before_pos") - F.col("pos") / 2, F.col("positives"))
+    placed = both.join(walked, [*groups, "score"]).join(totals, pair).select(
+        *pair, "record_id", "label", "side", F.when(F.col("label") == 1, below).otherwise(above).alias("placement"))
+    of_side = lambda s: F.max(F.when(F.col("side") == s, F.col("placement"))).alias(s)
+    per_case = placed.groupBy(*pair, "record_id", "label").agg(of_side("a"), of_side("b"))
+    positive, gap = F.col("label") == 1, F.col("b") - F.col("a")
+    found = per_case.groupBy(*pair).agg(
+        F.avg(F.when(positive, F.col("a"))).alias("auc_a"), F.avg(F.when(positive, F.col("b"))).alias("auc_b"),
+        F.var_samp(F.when(positive, gap)).alias("v1"), F.var_samp(F.when(~positive, gap)).alias("v0"))
+    error = F.sqrt(F.col("v1") / F.col("positives") + F.col("v0") / F.col("negatives"))
+    found = found.join(totals, pair).withColumn("difference", F.col("auc_b") - F.col("auc_a")).withColumn("standard_error", error)
+    return found.select(*pair, "positives", "negatives", "auc_a", "auc_b", "difference", "standard_error",
+                        (F.col("difference") - 1.96 * F.col("standard_error")).alias("low"),
+                        (F.col("difference") + 1.96 * F.col("standard_error")).alias("high"))
+
+
 # The same results in DuckDB SQL.
 FEATURE_DRIFT_SQL = f"""
 WITH accepted AS ({CLEAN_FEED_SQL}),
@@ -122,3 +164,21 @@ SELECT model_a, model_b, count(*)::BIGINT AS cases, avg(d) AS mean, stddev_samp(
        quantile_cont(d, 0.05) AS p05, quantile_cont(d, 0.25) AS p25, median(d) AS median, quantile_cont(d, 0.75) AS p75,
        quantile_cont(d, 0.95) AS p95, max(d) AS maximum
 FROM d GROUP BY ALL"""
+
+AUC_DIFFERENCE_SQL = """
+WITH l AS (SELECT record_id, model, max_by(score, (scored_at, score)) AS score
+           FROM model_scores WHERE isfinite(score) GROUP BY ALL),
+c AS (SELECT a.model AS model_a, b.model AS model_b, record_id, class, a.score AS a, b.score AS b
+      FROM l a JOIN l b USING (record_id) JOIN labelled_cases USING (record_id) WHERE a.model < b.model),
+x AS (SELECT model_a, model_b, p.record_id AS positive, n.record_id AS negative,
+             (p.a > n.a)::INTEGER + (p.a = n.a)::INTEGER / 2 AS a, (p.b > n.b)::INTEGER + (p.b = n.b)::INTEGER / 2 AS b
+      FROM c p JOIN c n USING (model_a, model_b) WHERE p.class = 1 AND n.class = 0),
+p AS (SELECT model_a, model_b, avg(a) AS a, avg(b) AS b FROM x GROUP BY model_a, model_b, positive),
+n AS (SELECT model_a, model_b, avg(b) - avg(a) AS d FROM x GROUP BY model_a, model_b, negative),
+r AS (SELECT model_a, model_b, count(*)::BIGINT AS positives, avg(a) AS auc_a, avg(b) AS auc_b, var_samp(b - a) AS v
+      FROM p GROUP BY ALL),
+q AS (SELECT model_a, model_b, count(*)::BIGINT AS negatives, var_samp(d) AS v FROM n GROUP BY ALL)
+SELECT model_a, model_b, positives, negatives, auc_a, auc_b, auc_b - auc_a AS difference,
+       sqrt(r.v / positives + q.v / negatives) AS standard_error, difference - 1.96 * standard_error AS low,
+       difference + 1.96 * standard_error AS high
+FROM r JOIN q USING (model_a, model_b)"""

@@ -11,16 +11,18 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwire.functions.draws import uniform
 from tripwire.operators import encoding, metrics, routing, sampling
 from tripwire.operators import tree as trees
 from tripwire.operators import tree_rules as rules
-from tripwire.schema import DEFAULT_SEED, FEATURES, LABEL
+from tripwire.schema import DEFAULT_SEED, FEATURES, HIGH_THRESHOLD, LABEL, LOW_THRESHOLD
 from tripwire.session import run_dir
 from tripwire.sources import outputs, registry
 from tripwire.sources.files import read_csv
@@ -263,3 +265,28 @@ def train_on_csv(spark: SparkSession, path: str, label: str, output_dir: str | N
         [(names, *counts, trained.train_accuracy, tested, trained.auc())],
         "features array<string>, rows bigint, anomalies bigint, train_accuracy double, test_accuracy double, "
         "roc_auc double")
+
+
+def suspect_labels(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Training cases whose class may be wrong: every complete case with its fold,
+    the probability of class 1 by a tree fitted on the other folds, and `suspect`,
+    whether its class contradicts the routing limits. Cases with equal features
+    share a fold, so that a copy cannot confirm its own label."""
+    # Adding zero makes one number of the two zeros.
+    key = [F.col(c) + 0.0 for c in FEATURES]
+    cases = trees.complete_rows(labelled_cases(spark, data_dir), FEATURES).withColumn(
+        "fold", F.floor(uniform(seed, "suspect", *key) * trees.FOLDS).cast("int"))
+    path = run_dir(spark, "suspect_labels")
+    cases.write.parquet(path)
+    cases = spark.read.parquet(path)
+    scored = []
+    for fold in range(trees.FOLDS):
+        others, own = cases.where(F.col("fold") != fold), cases.where(F.col("fold") == fold)
+        if not own.isEmpty() and not others.isEmpty():
+            scored.append(trees.score_tree(trees.fit_tree(others, FEATURES, seed=seed), own, FEATURES,
+                                           keep=("record_id", LABEL, "fold")))
+    if not scored:
+        scored = [cases.select("record_id", LABEL, "fold", F.lit(None).cast("double").alias("probability"))]
+    found = reduce(DataFrame.unionByName, [s.select("record_id", LABEL, "fold", "probability") for s in scored])
+    contradicts = F.when(F.col(LABEL) == 1, F.col("probability") <= LOW_THRESHOLD).otherwise(F.col("probability") > HIGH_THRESHOLD)
+    return found.withColumn("suspect", F.coalesce(contradicts, F.lit(False)))

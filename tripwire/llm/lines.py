@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from tripwire.llm.scratch import written
 
 WINDOW = 3
-WHITE = " \t\n\x0b\f\r"
 
 #: A line break before a line with text; blank lines thus belong to the line above them.
 BREAK = r"\n(?=[^\S\n]*\S)"
 
+#: Blanks at the end of a line. Only the first of a run can begin a match, so long runs take linear time.
+BLANK_END = r"(?<!\s)\s++$"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of `value`, computed once however often `body` uses it inside lambdas."""
@@ -29,7 +31,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def line_windows(text: Column, size: int = WINDOW) -> Column:
     """The windows of `text` in order, as arrays of trimmed lines. A text of
     fewer lines is one window; a blank or null text has none."""
-    lines = F.transform(F.split(text, BREAK), lambda line: F.trim(F.rtrim(line, F.lit(WHITE))))
+    lines = F.transform(F.split(text, BREAK), lambda line: F.trim(F.regexp_replace(line, BLANK_END, "")))
     return F.when(text.rlike(r"\S"), let(lines, lambda own: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(own) - size + 1, F.lit(1))), lambda i: F.slice(own, i, size))))
 

@@ -28,7 +28,6 @@ def both(request):
     with open(path(request.param), encoding="utf-8") as file:
         own = token_ids.Encoder(file.read())
     plain = Tokenizer.from_file(path(request.param))
-    plain.encode_special_tokens = True
     return own, plain
 
 
@@ -44,6 +43,13 @@ def test_word_by_word_equals_whole_text(both, text):
     assert np.frombuffer(own.encode([text], 2)[0], own.dtype).tolist() == [*whole(plain, text), 2]
 
 
+def test_special_tokens_have_ids_of_their_own(both):
+    own, plain = both
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "x<|ENDOFTEXT|>y", "<|startoftext|>a", "<|endoftext"):
+        assert np.frombuffer(own.encode([text], 2)[0], own.dtype).tolist() == [*whole(plain, text), 2]
+    assert plain.token_to_id("<|endoftext|>") in whole(plain, "a <|endoftext|> b")
+
+
 def test_memory_stays_bounded(both, monkeypatch):
     own, plain = both
     monkeypatch.setattr(token_ids, "REMEMBERED", 50)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 
 import numpy as np
 from pyspark import Broadcast
@@ -40,18 +42,23 @@ class Encoder(dict):
         super().__init__()
         self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        #: Texts that hold one of these go to the tokenizer whole, which gives it an id of its own.
+        self.special = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens") or ()]
         self.model = self.tokenizer.model
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.code)
         self.lower_case = '"type":"Lowercase"' in "".join(tokenizer_json.split())
         self.alphabet = {}
         for letter in [" ", *filter(re.compile(f"[{LATIN}]").match, map(chr, range(ord("A"), ord("ɏ") + 1)))]:
             text = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
             self.alphabet[ord(letter)] = "".join(t for t, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        self.space = self.alphabet[ord(" ")]
+        #: Whether the alphabet leaves ASCII letters as they are; texts for lower-case files have no others here.
+        self.plain = all(self.alphabet[ord(c)] == c for c in ("az" if self.lower_case else "azAZ"))
         self.stops = {stop: self.whole(stop) for stop in STOPS}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, key: str) -> bytes:
         ids = self.older.get(key)
@@ -62,8 +69,8 @@ class Encoder(dict):
             elif word[2]:
                 ids = self[word[1]] + self.stops[word[2]]
             else:
-                tokens = self.model.tokenize((" " + key).translate(self.alphabet))
-                ids = np.array([t.id for t in tokens], self.dtype).tobytes()
+                own = key if self.plain and key.isascii() else key.translate(self.alphabet)
+                ids = array(self.code, [t.id for t in self.model.tokenize(self.space + own)]).tobytes()
         if len(key) <= LONGEST_REMEMBERED:
             self[key] = ids
         return ids
@@ -77,9 +84,12 @@ class Encoder(dict):
         """Per text its ids and `end_id`, as little-endian integers of `dtype`; a null text is empty."""
         end, out = np.array([end_id], self.dtype).tobytes(), []
         for text in texts:
-            text = text or ""
+            text = whole = text or ""
             if self.lower_case:  # only A-Z here; the tokenizer sees to the rest
                 text = text.encode().lower().decode()
+            if "<" in text and any(special in text for special in self.special):
+                out.append(self.whole(whole) + end)
+                continue
             if WHITE_RUN.search(text):
                 ids = map(self._piece, PIECE.findall(text))
             else:

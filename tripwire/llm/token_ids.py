@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 from pyspark import Broadcast
@@ -18,10 +20,11 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Tokenizers never merge across white space that follows another character.
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WHITE_RUN = re.compile(f"[{SPACE}][ \n]")
-#: The commonest kind of piece: Latin letters, perhaps with a stop after them.
+#: The commonest kind of piece: Latin letters, perhaps with signs after them.
 LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
-STOPS = ".,!?;:"
-WORD = re.compile(f"([{LATIN}]+)([{STOPS}]?)")
+STOPS = ".,!?;:*#$%&|()-"
+LATIN_WORD = re.compile(f"[{LATIN}]+")
+TOKEN_ID = attrgetter("id")
 
 #: Words remembered in each of two generations, and the longest of them in characters.
 REMEMBERED = 300_000
@@ -55,7 +58,9 @@ class Encoder(dict):
         self.space = self.alphabet[ord(" ")]
         #: Whether the alphabet leaves ASCII letters as they are; texts for lower-case files have no others here.
         self.plain = all(self.alphabet[ord(c)] == c for c in ("az" if self.lower_case else "azAZ"))
-        self.stops = {stop: self.whole(stop) for stop in STOPS}
+        self.line_break = self.whole("\n")
+        #: The ids of signs after a word, which tokenizers never join to its letters.
+        self.stop_ids = lru_cache(10_000)(self.whole)
 
     def whole(self, text: str) -> bytes:
         return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -63,14 +68,17 @@ class Encoder(dict):
     def __missing__(self, key: str) -> bytes:
         ids = self.older.get(key)
         if ids is None:
-            word = WORD.fullmatch(key)
-            if word is None:
-                ids = self.whole(key if key[:1] == "\n" else " " + key)
-            elif word[2]:
-                ids = self[word[1]] + self.stops[word[2]]
+            begins_line = key[:1] == "\n"
+            stops = key[len(key.rstrip(STOPS)):]
+            bare = key[begins_line:len(key) - len(stops)]
+            if not (bare.isalpha() and (bare.isascii() or LATIN_WORD.fullmatch(bare))):
+                ids = self.whole(key if begins_line else " " + key)
+            elif stops:
+                ids = self[key[:-len(stops)]] + self.stop_ids(stops)
             else:
-                own = key if self.plain and key.isascii() else key.translate(self.alphabet)
-                ids = array(self.code, [t.id for t in self.model.tokenize(self.space + own)]).tobytes()
+                own = bare if self.plain and bare.isascii() else bare.translate(self.alphabet)
+                before, start = (self.line_break, "") if begins_line else (b"", self.space)
+                ids = before + array(self.code, map(TOKEN_ID, self.model.tokenize(start + own))).tobytes()
         if len(key) <= LONGEST_REMEMBERED:
             self[key] = ids
         return ids

@@ -57,6 +57,7 @@ def write_token_files(df: DataFrame, path: str, tokenizer: str, end_id: int, key
     tokens = os.path.join(path, "tokens")
     (ordered.select(key, "text").mapInArrow(encode, schema).write
      .option("compression", "zstd")
+     .option("parquet.compression.codec.zstd.level", 1)
      .option("parquet.writer.version", "v2")
      .option("parquet.enable.dictionary", "false")
      .option("parquet.enable.dictionary#ids.list.element", "true")

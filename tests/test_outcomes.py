@@ -98,6 +98,17 @@ def test_every_case_meets_one_rule(spark, untrained):
         assert cases.where(" AND ".join(rule["conditions"])).count() == rule["cases"]
 
 
+def test_the_rules_of_a_large_tree_make_a_small_plan(spark):
+    # Classes made up for the test without any pattern, so that nearly every row needs a leaf of its own.
+    rows = spark.range(30_000).select(*[(F.xxhash64("id", F.lit(c)) % 10_000).cast("double").alias(c) for c in "xyz"],
+                                      (F.xxhash64("id") % 2 == 0).cast("int").alias("class"))
+    model = trees.fit_tree(rows, ["x", "y", "z"], max_depth=16)
+    counted = tree_rules.rule_coverage(model, rows, ["x", "y", "z"])
+    assert len(str(tree_rules.read_rules(model, ["x", "y", "z"])[1])) < 5000
+    rules = counted.collect()
+    assert len(rules) > 4000 and sum(r["cases"] for r in rules) == 30_000 and min(r["cases"] for r in rules) > 0
+
+
 def test_rules_of_a_tree_without_a_split(spark):
     rows = spark.createDataFrame([(1.0, 0), (1.0, 0), (2.0, 0)], "x double, class int")
     rules = tree_rules.rule_coverage(trees.fit_tree(rows, ["x"]), rows, ["x"]).collect()

@@ -143,6 +143,8 @@ def test_retraining_keeps_the_better_tree(spark, untrained, scratch_dir, monkeyp
     assert rows["challenger"]["kept"] == better
     after = registry.current(spark, registry.name_of("tree", FOLDER))
     assert after == (scratch_dir + "/model" if better else before)
+    # The other tests expect the folder's first tree.
+    tree.keep_tree(spark, FOLDER, before)
 
 
 def test_training_on_a_csv_with_other_columns(spark, scratch_dir, monkeypatch):

@@ -1,8 +1,10 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tripwire.llm import search
@@ -48,6 +50,18 @@ def test_equals_brute_force(spark, shard_words, monkeypatch):
     assert found == brute_force(docs, asked, 10)
 
 
+def test_building_an_index_needs_little_memory():
+    draw = np.random.default_rng(1)
+    texts = [search.counted(draw.integers(0, 50_000, 200)) for _ in range(5000)]
+    postings = sum(len(words) for words, _ in texts)
+    tracemalloc.start()
+    index = search.BlockMaxIndex(texts, 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(index.docs) == postings
+    assert peak < 55 * postings
+
+
 def test_odd_rows(spark):
     rows = spark.createDataFrame([(None, "red fox"), (1, "red fox"), (1, "red fox"), (2, None), (3, "!?")], "doc_id long, text string")
     found = [(r["query"], r["rank"], r["doc_id"]) for r in search.search(rows, rows).orderBy("query", "rank").collect()]

@@ -88,3 +88,17 @@ def test_tune_and_train(spark, cases):
     assert published.count() == cases.count()
     assert published.where("(prediction = 1 AND topic != 'anomalies') OR (prediction = 0 AND topic != 'normal_data')"
                            ).count() == 0
+
+
+def test_tuning_fits_the_deepest_trees_first(cases, monkeypatch):
+    fitted = []
+
+    class Tree(trees.DecisionTreeClassifier):
+        def fit(self, dataset):
+            fitted.append(self.getMaxDepth())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(trees, "DecisionTreeClassifier", Tree)
+    tuned = trees.tune_tree(cases, FEATURES, depths=(1, 3), min_instances=(1,), folds=2, parallelism=1)
+    assert fitted[:4] == [3, 3, 1, 1]
+    assert tuned.settings == [(1, 1), (3, 1)] and tuned.mean_accuracy[0] <= tuned.mean_accuracy[1]

@@ -79,3 +79,9 @@ def test_csv_line_parsing(spark):
     got = [r["c"] for r in df.orderBy("i").select(cleaning.parse_csv_line("line").alias("c")).collect()]
     assert got == [[""], ["", ""], ["a", "", "b"], ["x,y", "z"], ['a"b', "c"], ['""0.5,1""'], ['"open'],
                    ["﻿value"], ['a"b,c']]
+
+
+def test_a_filter_on_the_outcome_splits_payloads_once(spark):
+    cases = cleaning.classified_cases(_payloads(spark, ["0.5,1"]), ["offset"]).where("outcome = 'accepted'")
+    plan = cases._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
